@@ -493,3 +493,245 @@ def tag_value_changes_between_days(
         "tag_code", "uid", "old_value", "new_value", change.alias("change")
     )
 
+
+
+# -- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own
+# names, stating what the reports above return for the default parameters.
+# Tests run both and compare the rows.
+
+_PROFILE_CELLS_SQL = """
+WITH enabled AS (
+  SELECT lower(tag_code) AS code FROM tag_info
+  WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')),
+day AS (
+  SELECT uid, tag_code, tag_value FROM tag_rows
+  WHERE dt = '{dt}' AND tag_code IN (SELECT code FROM enabled)),
+users AS (SELECT DISTINCT uid FROM day),
+cells AS (
+  SELECT u.uid, e.code AS tag_code, c.v AS tag_value
+  FROM users u CROSS JOIN enabled e
+  LEFT JOIN (SELECT uid, tag_code, max(tag_value) AS v FROM day GROUP BY 1, 2) c
+    ON c.uid = u.uid AND c.tag_code = e.code),
+filled AS (
+  SELECT uid, tag_code, tag_value,
+         CASE WHEN tag_value IS NULL OR tag_value = '' THEN '0' ELSE tag_value END AS d
+  FROM cells)
+"""
+
+_PROFILE_CELLS = _PROFILE_CELLS_SQL.format(dt=DEFAULT_DT)
+
+_VALID_UID_SQL = "regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL"
+
+TAG_VALUE_USER_COUNTS_SQL = _PROFILE_CELLS + """
+SELECT tag_code, d AS tag_value, count(*)::BIGINT AS user_count FROM filled GROUP BY 1, 2
+"""
+
+PROFILE_UNPIVOT_SQL = _PROFILE_CELLS + "SELECT uid, tag_code, tag_value FROM filled"
+
+MISSING_VALUE_DEFAULT_SQL = _PROFILE_CELLS + "SELECT uid, tag_code, d AS tag_value FROM filled"
+
+AUDIENCE_AND_SQL = _PROFILE_CELLS + f"""
+SELECT CAST(uid AS BIGINT) AS user_id FROM filled GROUP BY uid
+HAVING bool_or(tag_code = 'tg_base_gender' AND d = 'Female')
+   AND bool_or(tag_code = 'tg_visit_main_os' AND d = 'iOS')
+   AND {_VALID_UID_SQL}
+"""
+
+AUDIENCE_OR_SQL = _PROFILE_CELLS + f"""
+SELECT CAST(uid AS BIGINT) AS user_id FROM filled GROUP BY uid
+HAVING bool_or((tag_code = 'tg_pref_category_30d' AND d IN ('Beauty', 'Phones'))
+            OR (tag_code = 'tg_order_spend_level' AND d = 'High spender'))
+   AND {_VALID_UID_SQL}
+"""
+
+AUDIENCE_AND_NOT_SQL = _PROFILE_CELLS + f"""
+SELECT CAST(uid AS BIGINT) AS user_id FROM filled GROUP BY uid
+HAVING bool_or(tag_code = 'tg_pref_coupon_user' AND d = 'Y')
+   AND NOT bool_or(tag_code = 'tg_order_spend_level' AND d = 'Low spender')
+   AND {_VALID_UID_SQL}
+"""
+
+AUDIENCE_BY_CONDITIONS_SQL = _PROFILE_CELLS + """
+, per_user AS (
+  SELECT uid,
+    bool_or(tag_code = 'tg_order_count_30d' AND TRY_CAST(d AS DECIMAL(10,0)) >= 2) AS a,
+    bool_or(tag_code = 'tg_order_amount_30d'
+            AND TRY_CAST(d AS DECIMAL(10,0)) BETWEEN 100 AND 5000) AS b,
+    bool_or(tag_code = 'tg_base_gender' AND d IN ('Male', 'Female')) AS c
+  FROM filled GROUP BY uid)
+SELECT count(*) FILTER (WHERE a AND b AND c)::BIGINT AS users,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE a AND b AND c) / count(*) END::DOUBLE AS share
+FROM per_user
+"""
+
+DATE_TAG_RANGE_AUDIENCE_SQL = _PROFILE_CELLS + """
+SELECT uid, TRY_CAST(tag_value AS DATE) AS value_date FROM filled
+WHERE tag_code = 'tg_visit_last_date'
+  AND regexp_full_match(tag_value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(tag_value AS DATE) BETWEEN DATE '2026-02-20' AND DATE '2026-02-28'
+"""
+
+PROFILE_COVERAGE_SQL = _PROFILE_CELLS + """
+SELECT tag_code,
+       count(*) FILTER (WHERE tag_value <> '')::BIGINT AS filled,
+       count(*)::BIGINT AS profile_users,
+       (count(*) FILTER (WHERE tag_value <> '') / count(*))::DOUBLE AS coverage,
+       count(DISTINCT tag_value) FILTER (WHERE tag_value <> '')::BIGINT AS distinct_values
+FROM filled GROUP BY tag_code
+"""
+
+PROFILE_POINT_LOOKUP_SQL = _PROFILE_CELLS + """
+SELECT uid,
+       max(tag_value) FILTER (WHERE tag_code = 'tg_base_gender') AS tg_base_gender,
+       max(tag_value) FILTER (WHERE tag_code = 'tg_visit_day_pv') AS tg_visit_day_pv,
+       max(tag_value) FILTER (WHERE tag_code = 'tg_order_count_30d') AS tg_order_count_30d
+FROM filled WHERE uid IN ('10007', '10001', 'abc', '999') GROUP BY uid
+"""
+
+TAG_CROSS_TAB_SQL = _PROFILE_CELLS + """
+SELECT a.d AS value_a, b.d AS value_b, count(*)::BIGINT AS users
+FROM filled a JOIN filled b ON a.uid = b.uid
+WHERE a.tag_code = 'tg_base_gender' AND b.tag_code = 'tg_pref_category_30d'
+GROUP BY 1, 2
+"""
+
+INDEX_VALUE_CAST_SQL = _PROFILE_CELLS + """
+SELECT f.uid, f.tag_code,
+       CASE t.tag_value_type WHEN '1' THEN 'long' WHEN '2' THEN 'decimal'
+            WHEN '3' THEN 'string' WHEN '4' THEN 'date' END AS index_table,
+       CASE t.tag_value_type WHEN '1' THEN CAST(CAST(f.d AS BIGINT) AS VARCHAR)
+            WHEN '2' THEN CAST(CAST(f.d AS DECIMAL(10,0)) AS VARCHAR)
+            ELSE f.d END AS typed_value
+FROM filled f
+JOIN (SELECT lower(tag_code) AS code, tag_value_type FROM tag_info
+      WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')) t
+  ON t.code = f.tag_code
+"""
+
+TAG_UNION_ALL_SQL = f"""
+SELECT uid, tag_code, tag_value FROM tag_rows
+WHERE dt = '{DEFAULT_DT}' AND tag_code IN (
+  SELECT lower(tag_code) FROM tag_info
+  WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1'))
+"""
+
+DUPLICATE_TAG_MAX_SQL = """
+SELECT dt, tag_code, uid, max(tag_value) AS tag_value, count(*)::BIGINT AS value_count,
+       count(DISTINCT tag_value)::BIGINT AS distinct_values
+FROM tag_rows GROUP BY 1, 2, 3
+"""
+
+PROFILE_PIVOT_SQL = f"""
+SELECT uid,
+  max(tag_value) FILTER (WHERE tag_code = 'tg_base_gender') AS tg_base_gender,
+  max(tag_value) FILTER (WHERE tag_code = 'tg_visit_day_pv') AS tg_visit_day_pv,
+  max(tag_value) FILTER (WHERE tag_code = 'tg_order_amount_30d') AS tg_order_amount_30d,
+  max(tag_value) FILTER (WHERE tag_code = 'tg_visit_last_date') AS tg_visit_last_date
+FROM tag_rows
+WHERE dt = '{DEFAULT_DT}' AND tag_code IN
+  ('tg_base_gender', 'tg_visit_day_pv', 'tg_order_amount_30d', 'tg_visit_last_date')
+GROUP BY uid
+"""
+
+TAG_DAY_SCAN_SQL = f"""
+SELECT uid, tag_value FROM tag_rows WHERE tag_code = 'tg_base_gender' AND dt = '{DEFAULT_DT}'
+"""
+
+UID_VALIDATE_INTEGER_SQL = f"""
+SELECT DISTINCT uid, CAST(uid AS BIGINT) AS user_id FROM tag_rows WHERE dt = '{DEFAULT_DT}'
+"""
+
+UID_QUARANTINE_SQL = """
+SELECT row_id, tag_code, dt, uid,
+  CASE WHEN uid = '' THEN 'empty'
+       WHEN starts_with(uid, '-') OR starts_with(uid, '+') THEN 'sign'
+       WHEN regexp_matches(uid, '\\s') THEN 'space'
+       WHEN regexp_full_match(uid, '[0-9]+') THEN 'range'
+       ELSE 'not_a_number' END AS reason
+FROM tag_rows
+WHERE NOT (regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL)
+"""
+
+_ENABLED_CODES_SQL = """
+  SELECT lower(tag_code) AS tag_code FROM tag_info
+  WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')
+"""
+
+EMPTY_TAGS_FOR_DAY_SQL = f"""
+WITH e AS ({_ENABLED_CODES_SQL}),
+r AS (SELECT tag_code, count(*) AS n, count(tag_value) AS v FROM tag_rows
+      WHERE dt = '{DEFAULT_DT}' GROUP BY 1)
+SELECT e.tag_code, CASE WHEN r.n IS NULL THEN 'no_rows' ELSE 'all_null' END AS status
+FROM e LEFT JOIN r ON r.tag_code = e.tag_code
+WHERE r.n IS NULL OR r.v = 0
+"""
+
+TAG_FRESHNESS_SQL = f"""
+WITH e AS ({_ENABLED_CODES_SQL}),
+last AS (SELECT tag_code, max(dt) AS last_dt FROM tag_rows GROUP BY 1),
+n AS (SELECT r.tag_code, count(*) AS rows FROM tag_rows r
+      JOIN last l ON l.tag_code = r.tag_code AND l.last_dt = r.dt GROUP BY 1)
+SELECT e.tag_code, l.last_dt, coalesce(n.rows, 0)::BIGINT AS rows
+FROM e LEFT JOIN last l ON l.tag_code = e.tag_code LEFT JOIN n ON n.tag_code = e.tag_code
+"""
+
+USER_TAG_CONFLICTS_SQL = """
+SELECT dt, tag_code, uid, list_sort(list(DISTINCT tag_value)) AS values,
+       max(tag_value) AS kept
+FROM tag_rows WHERE tag_value IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT tag_value) >= 2
+"""
+
+LATEST_TAG_VALUES_SQL = """
+WITH nn AS (SELECT * FROM tag_rows WHERE tag_value IS NOT NULL),
+last AS (SELECT tag_code, uid, max(dt) AS value_dt FROM nn GROUP BY 1, 2)
+SELECT l.tag_code, l.uid, max(n.tag_value) AS tag_value, l.value_dt
+FROM last l JOIN nn n ON n.tag_code = l.tag_code AND n.uid = l.uid AND n.dt = l.value_dt
+GROUP BY l.tag_code, l.uid, l.value_dt
+"""
+
+_RESOLVED_SQL = f"""
+WITH e AS ({_ENABLED_CODES_SQL}),
+per_user AS (
+  SELECT dt, tag_code, uid,
+         CASE WHEN max(tag_value) IS NULL OR max(tag_value) = '' THEN '0'
+              ELSE max(tag_value) END AS tag_value
+  FROM tag_rows WHERE tag_code IN (SELECT tag_code FROM e) GROUP BY 1, 2, 3)
+"""
+
+TAG_VALUE_TREND_SQL = _RESOLVED_SQL + """
+SELECT dt, tag_code, tag_value, count(*)::BIGINT AS users FROM per_user GROUP BY 1, 2, 3
+"""
+
+TAG_VALUE_DRIFT_ALERT_SQL = _RESOLVED_SQL + """
+, counts AS (SELECT dt, tag_code, tag_value, count(*) AS users FROM per_user GROUP BY 1, 2, 3),
+shares AS (SELECT dt, tag_code, tag_value,
+                  users / sum(users) OVER (PARTITION BY dt, tag_code) AS share FROM counts),
+days AS (SELECT dt AS d2, lag(dt) OVER (ORDER BY dt) AS d1 FROM (SELECT DISTINCT dt FROM tag_rows)),
+pairs AS (SELECT * FROM days WHERE d1 IS NOT NULL),
+o AS (SELECT p.d1, p.d2, s.tag_code, s.tag_value, s.share FROM pairs p JOIN shares s ON s.dt = p.d1),
+n AS (SELECT p.d1, p.d2, s.tag_code, s.tag_value, s.share FROM pairs p JOIN shares s ON s.dt = p.d2)
+SELECT coalesce(n.d2, o.d2) AS dt, coalesce(n.tag_code, o.tag_code) AS tag_code,
+       coalesce(n.tag_value, o.tag_value) AS tag_value,
+       coalesce(o.share, 0)::DOUBLE AS old_share, coalesce(n.share, 0)::DOUBLE AS new_share
+FROM o FULL OUTER JOIN n
+  ON o.d1 = n.d1 AND o.tag_code = n.tag_code AND o.tag_value = n.tag_value
+WHERE abs(coalesce(n.share, 0) - coalesce(o.share, 0)) > 0.05
+"""
+
+TAG_VALUE_CHANGES_BETWEEN_DAYS_SQL = f"""
+WITH e AS ({_ENABLED_CODES_SQL}),
+both_days AS (
+  SELECT tag_code, uid,
+         max(tag_value) FILTER (WHERE dt = '2026-02-27') AS old_value,
+         max(tag_value) FILTER (WHERE dt = '2026-02-28') AS new_value
+  FROM tag_rows WHERE dt IN ('2026-02-27', '2026-02-28')
+    AND tag_code IN (SELECT tag_code FROM e)
+  GROUP BY 1, 2)
+SELECT tag_code, uid, old_value, new_value,
+       CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM both_days WHERE old_value IS DISTINCT FROM new_value
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,26 +129,36 @@ def compute_enabled_tags_for_day(
     store: TagStore,
     dt: str,
     done: set[str] | None = None,
+    max_parallel: int = 8,
 ) -> DayRun:
     """Store day ``dt`` of every computable enabled tag.
 
+    Tags are independent Spark jobs; up to ``max_parallel`` of them are
+    submitted at once so small tags share the cluster instead of queueing.
     A failing tag is reported and does not stop or change the others. Tags
     named in ``done`` were finished by an earlier attempt of the same run
     and are not recomputed.
     """
     validate_business_date(dt)
     run = DayRun(dt=dt, skipped=list(resolved.skipped))
-    for tag in resolved.tags:
-        if done is not None and tag.table_name in done:
-            run.computed.append(tag)
-            continue
+    todo = [t for t in resolved.tags if done is None or t.table_name not in done]
+
+    def one(tag: TagDef) -> tuple[TagDef, str | None]:
         try:
             store_tag_day(spark, store, tag, resolved.rules.get(tag.task_id, []), dt)
         except Exception as exc:  # reported per tag; other tags go on
             log.warning("tag %s failed for %s: %s", tag.code, dt, exc)
-            run.failed.append((tag.id, str(exc).splitlines()[0] if str(exc) else repr(exc)))
-            continue
-        run.computed.append(tag)
+            return tag, (str(exc).splitlines()[0] if str(exc) else repr(exc))
+        return tag, None
+
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        outcomes = dict((t.id, err) for t, err in pool.map(one, todo))
+    for tag in resolved.tags:
+        err = outcomes.get(tag.id)
+        if err is None:
+            run.computed.append(tag)
+        else:
+            run.failed.append((tag.id, err))
     for tag_id, reason in run.skipped:
         log.info("tag %s skipped: %s", tag_id, reason)
     return run

@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 TZ_KEY = "spark.sql.session.timeZone"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Serialises the time-zone switch when several threads plan tag queries at once.
+_TZ_LOCK = threading.RLock()
+
 
 @contextlib.contextmanager
 def utc_session(spark: SparkSession):
@@ -26,12 +30,13 @@ def utc_session(spark: SparkSession):
     ``spark.sql`` and DataFrame calls do eagerly, so plans built here keep
     UTC semantics after the previous zone is restored.
     """
-    previous = spark.conf.get(TZ_KEY)
-    spark.conf.set(TZ_KEY, "UTC")
-    try:
-        yield
-    finally:
-        spark.conf.set(TZ_KEY, previous)
+    with _TZ_LOCK:
+        previous = spark.conf.get(TZ_KEY)
+        spark.conf.set(TZ_KEY, "UTC")
+        try:
+            yield
+        finally:
+            spark.conf.set(TZ_KEY, previous)
 
 
 def sql_utc(spark: SparkSession, text: str, **kwargs) -> DataFrame:
