@@ -389,3 +389,23 @@ def backfill_tag_dates(
 
 def profile_columns(catalog: Catalog) -> list[str]:
     return [t.table_name for t in profile_tags(catalog)]
+
+
+def profile_schema_drift(old: DataFrame, new: DataFrame) -> list[tuple[str, bool, bool, int | None]]:
+    """Tag columns present in either of two profiles, where, and their new position."""
+    old_cols = [c for c in old.columns if c != "uid"]
+    new_cols = [c for c in new.columns if c != "uid"]
+    names = old_cols + [c for c in new_cols if c not in old_cols]
+    return [
+        (c, c in old_cols, c in new_cols, new_cols.index(c) + 1 if c in new_cols else None)
+        for c in names
+    ]
+
+
+def with_task_status(catalog: Catalog, statuses: dict[int, str]) -> Catalog:
+    """The catalog with some tasks' status changed, as an operator would toggle them."""
+    status = F.col("task_status")
+    for task_id, value in statuses.items():
+        status = F.when(F.col("id") == F.lit(task_id), F.lit(value)).otherwise(status)
+    tasks = catalog.task_info.withColumn("task_status", status)
+    return Catalog(catalog.tag_info, tasks, catalog.task_tag_rule)
