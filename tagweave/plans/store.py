@@ -81,7 +81,7 @@ class TagStore:
         return f"`{self.database}`.`{checked_identifier(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
