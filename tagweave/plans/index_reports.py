@@ -90,3 +90,50 @@ def bitmap_day_replace(
     )
     return bitmap_day_summary(store)
 
+
+
+# -- reference SQL ------------------------------------------------------------------
+# DuckDB statements stating what the bitmap reports return on 2026-02-28:
+# bitmaps are compared through the distinct (value, user) pairs they hold.
+
+_VALID_ROWS_SQL = """
+WITH v AS (
+  SELECT tag_code,
+         CASE WHEN tag_value IS NULL OR tag_value = '' THEN '0' ELSE tag_value END AS tag_value,
+         CAST(uid AS BIGINT) AS user_id
+  FROM tag_rows
+  WHERE dt = '2026-02-28' AND regexp_full_match(uid, '[0-9]+')
+    AND TRY_CAST(uid AS BIGINT) IS NOT NULL)
+"""
+
+BITMAP_VALUE_COUNTS_SQL = _VALID_ROWS_SQL + """
+SELECT tag_code, tag_value, count(DISTINCT user_id)::BIGINT AS user_count,
+       count(DISTINCT user_id >> 15)::BIGINT AS buckets
+FROM v GROUP BY 1, 2
+"""
+
+BITMAP_MEMBERS_DECODE_SQL = _VALID_ROWS_SQL + """
+SELECT DISTINCT tag_value, user_id FROM v WHERE tag_code = 'tg_base_gender'
+"""
+
+BITMAP_INDEX_SIZE_SQL = _VALID_ROWS_SQL + """
+, b AS (SELECT tag_code, tag_value, user_id >> 15 AS bucket, count(DISTINCT user_id) AS m
+        FROM v GROUP BY 1, 2, 3)
+SELECT tag_code, count(DISTINCT tag_value)::BIGINT AS distinct_values,
+       count(*)::BIGINT AS bucket_rows, sum(m)::BIGINT AS members,
+       (4096 * count(*))::BIGINT AS bytes, (4096 * count(*) / sum(m))::DOUBLE AS bytes_per_member
+FROM b GROUP BY 1
+"""
+
+BITMAP_DAY_REPLACE_SQL = """
+WITH v AS (
+  SELECT dt, tag_code,
+         CASE WHEN tag_value IS NULL OR tag_value = '' THEN '0' ELSE tag_value END AS tag_value,
+         CAST(uid AS BIGINT) AS user_id
+  FROM tag_rows
+  WHERE regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
+    AND (dt <> '2026-02-27' OR tag_code = 'tg_base_gender')),
+b AS (SELECT dt, tag_code, tag_value, user_id >> 15 AS bucket, count(DISTINCT user_id) AS m
+      FROM v GROUP BY 1, 2, 3, 4)
+SELECT dt, count(*)::BIGINT AS rows, sum(m)::BIGINT AS members FROM b GROUP BY dt
+"""

@@ -75,3 +75,41 @@ def last_active_at_rest(spark: SparkSession, base_dir: str) -> DataFrame:
             F.date_format(F.max(F.to_date("ts")), "yyyy-MM-dd").alias("last_date"),
             F.countDistinct("log_id").cast("bigint").alias("events"),
         )
+
+
+# -- reference SQL ------------------------------------------------------------------
+# DuckDB statements for what the streams hold once the whole table is consumed.
+
+STREAM_DEDUPLICATED_LOG_SQL = """
+SELECT DISTINCT log_id, user_id, page_id, ts, dt FROM behavior_log
+"""
+
+STREAM_DAY_PAGE_VIEWS_SQL = """
+SELECT dt, CAST(user_id AS VARCHAR) AS uid, count(*)::BIGINT AS views
+FROM behavior_log WHERE user_id IS NOT NULL GROUP BY dt, user_id
+"""
+
+STREAM_LAST_ACTIVE_DATE_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       strftime(max(CAST(timezone('UTC', ts) AS DATE)), '%Y-%m-%d') AS last_date,
+       count(DISTINCT log_id)::BIGINT AS events
+FROM behavior_log WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+STREAM_PROFILE_UPSERT_SQL = """
+WITH enabled AS (
+  SELECT lower(tag_code) AS code FROM tag_info
+  WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')),
+r AS (SELECT * FROM tag_rows WHERE tag_code IN (SELECT code FROM enabled)),
+last AS (SELECT uid, tag_code, max(dt) AS dt FROM r GROUP BY 1, 2),
+cell AS (
+  SELECT l.uid, l.tag_code, max(r.tag_value) AS v
+  FROM last l JOIN r ON r.uid = l.uid AND r.tag_code = l.tag_code AND r.dt = l.dt
+  GROUP BY 1, 2)
+SELECT u.uid,
+  max(v) FILTER (WHERE tag_code = 'tg_base_gender') AS tg_base_gender,
+  max(v) FILTER (WHERE tag_code = 'tg_visit_day_pv') AS tg_visit_day_pv,
+  max(v) FILTER (WHERE tag_code = 'tg_order_count_30d') AS tg_order_count_30d
+FROM (SELECT DISTINCT uid FROM r) u LEFT JOIN cell c ON c.uid = u.uid
+GROUP BY u.uid
+"""

@@ -378,3 +378,130 @@ def profile_history_upsert(
         profile = pivot_profile(rows.where(F.col("dt") == F.lit(day)), codes)
         merge_profile_day(store, profile, day)
     return read_history(store).select("uid", "updated_dt", *columns)
+
+
+# -- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own
+# names, stating what the tag computations above return for their default
+# parameters (business date 2026-02-28). Instants are read as UTC dates.
+
+_DAY = "CAST(timezone('UTC', {col}) AS DATE)"
+_ORDER_DAY = _DAY.format(col="create_time")
+_IN_30_DAYS = f"{_ORDER_DAY} > DATE '2026-01-29' AND {_ORDER_DAY} <= DATE '2026-02-28'"
+_IN_7_ARRIVAL_DAYS = "dt > '2026-02-21' AND dt <= '2026-02-28'"
+
+
+def _label_sql(task_id: int, key_type: str, value: str) -> str:
+    """The label of the lowest-id rule of a task whose converted key equals ``value``."""
+    return (
+        "(SELECT t.tag_name FROM task_tag_rule r JOIN tag_info t ON t.id = r.sub_tag_id "
+        f"WHERE r.task_id = {task_id} AND TRY_CAST(r.query_value AS {key_type}) = {value} "
+        "ORDER BY r.id LIMIT 1)"
+    )
+
+
+TAG_GENDER_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       {_label_sql(101, 'VARCHAR', 'upper(trim(u.gender))')} AS tag_value
+FROM user_base u
+"""
+
+COMPUTE_TAG_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       {_label_sql(101, 'VARCHAR', 'upper(trim(u.gender))')} AS tag_value,
+       '2026-02-28' AS dt
+FROM user_base u
+"""
+
+TAG_VALUE_MAPPING_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid, upper(trim(u.gender)) AS query_value,
+       {_label_sql(101, 'VARCHAR', 'upper(trim(u.gender))')} AS tag_value
+FROM user_base u
+"""
+
+TAG_AGE_GROUP_SQL = f"""
+WITH q AS (
+  SELECT user_id,
+         CAST(floor((DATE '2026-02-28' - birthday) / 3652.5) * 10 AS INTEGER) AS v
+  FROM user_base WHERE birthday IS NOT NULL)
+SELECT CAST(user_id AS VARCHAR) AS uid, {_label_sql(102, 'INTEGER', 'q.v')} AS tag_value FROM q
+"""
+
+TAG_DAY_PAGE_VIEWS_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, CAST(count(*) AS VARCHAR) AS tag_value
+FROM behavior_log WHERE dt = '2026-02-28' AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+TAG_VALUE_PASSTHROUGH_SQL = TAG_DAY_PAGE_VIEWS_SQL
+
+TAG_ACTIVE_DAYS_7D_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       CAST(count(DISTINCT {_DAY.format(col='ts')}) AS VARCHAR) AS tag_value
+FROM behavior_log WHERE {_IN_7_ARRIVAL_DAYS} AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+TAG_MAIN_OS_SQL = f"""
+WITH c AS (
+  SELECT user_id, os, count(*) AS n FROM behavior_log
+  WHERE dt = '2026-02-28' AND user_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, os) AS rk FROM c)
+SELECT CAST(user_id AS VARCHAR) AS uid, {_label_sql(205, 'VARCHAR', 'r.os')} AS tag_value
+FROM r WHERE rk = 1
+"""
+
+TAG_ORDER_COUNT_30D_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid, CAST(count(DISTINCT order_id) AS VARCHAR) AS tag_value
+FROM trade_orders WHERE {_IN_30_DAYS} GROUP BY user_id
+"""
+
+TAG_ORDER_AMOUNT_30D_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       CAST(CAST(sum(total_amount) AS DECIMAL(10,0)) AS VARCHAR) AS tag_value
+FROM (SELECT DISTINCT order_id, user_id, total_amount FROM trade_orders
+      WHERE order_status <> '1003' AND {_IN_30_DAYS})
+GROUP BY user_id
+"""
+
+TAG_QUERY_FOR_DATE_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid, CAST(sum(total_amount) AS VARCHAR) AS query_value
+FROM (SELECT DISTINCT order_id, user_id, total_amount FROM trade_orders
+      WHERE order_status <> '1003' AND {_IN_30_DAYS})
+GROUP BY user_id
+"""
+
+TAG_LAST_ORDER_DATE_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS uid, strftime(max({_ORDER_DAY}), '%Y-%m-%d') AS tag_value
+FROM trade_orders WHERE {_ORDER_DAY} <= DATE '2026-02-28' GROUP BY user_id
+"""
+
+TAG_FAVORITE_CATEGORY_30D_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, user_id, create_time FROM trade_orders),
+q AS (
+  SELECT o.user_id, l.category1_id, sum(l.sku_num) AS qty
+  FROM o JOIN order_lines l ON o.order_id = l.order_id
+  WHERE {_IN_30_DAYS.replace('create_time', 'o.create_time')}
+  GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY qty DESC NULLS LAST,
+                                   category1_id) AS rk FROM q)
+SELECT CAST(user_id AS VARCHAR) AS uid, {_label_sql(321, 'INTEGER', 'r.category1_id')} AS tag_value
+FROM r WHERE rk = 1
+"""
+
+TAG_PAGE_VIEWS_7D_SQL = f"""
+WITH pages AS (
+  SELECT lower(t.tag_code) AS tag_code,
+         regexp_extract(lower(t.tag_code), '^tg_page_(.*)_7d$', 1) AS page
+  FROM tag_info t JOIN task_info k ON k.id = t.tag_task_id
+  WHERE k.task_status = '1' AND regexp_full_match(lower(t.tag_code), 'tg_page_.*_7d'))
+SELECT p.tag_code, CAST(b.user_id AS VARCHAR) AS uid, CAST(count(*) AS VARCHAR) AS tag_value
+FROM behavior_log b JOIN pages p ON b.page_id = p.page
+WHERE {_IN_7_ARRIVAL_DAYS.replace('dt', 'b.dt')} AND b.user_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BACKFILL_TAG_DATES_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, CAST(count(*) AS VARCHAR) AS tag_value, dt
+FROM behavior_log
+WHERE dt BETWEEN '2026-02-22' AND '2026-02-28' AND user_id IS NOT NULL
+GROUP BY user_id, dt
+"""
