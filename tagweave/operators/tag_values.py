@@ -22,8 +22,8 @@ from tagweave.sources.catalog import Catalog
 
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
-# Above this many rules a task's mapping is a broadcast join instead of an
-# inline map literal; both give the same rows.
+# Above this many rules a task's mapping is a join instead of an inline
+# expression; both give the same rows.
 MAX_INLINE_RULES = 10_000
 
 
@@ -89,7 +89,8 @@ def map_tag_values(rows: DataFrame, rules: DataFrame) -> DataFrame:
     Among rules with equal converted keys the lowest rule id wins. Unmatched
     rows keep their place with a NULL ``tag_value``. The rule set comes from
     the catalog; it is inlined as a map literal when small enough, otherwise
-    joined with a broadcast after a size check.
+    joined, leaving Spark's size check to broadcast it and adaptive
+    execution to split a skewed raw value.
     """
     qv_type = dict((f.name, f.dataType) for f in rows.schema)["query_value"]
     key_type = _key_type(qv_type)
@@ -118,7 +119,7 @@ def map_tag_values(rows: DataFrame, rules: DataFrame) -> DataFrame:
         return rows.withColumn(
             "tag_value", F.when(probe.isNotNull(), F.try_element_at(lookup, probe))
         )
-    table = F.broadcast(winners.select("_key", "_label"))
+    table = winners.select("_key", "_label")
     return (
         rows.withColumn("_probe", probe)
         .join(table, F.col("_probe") == F.col("_key"), "left")

@@ -130,6 +130,7 @@ def compute_enabled_tags_for_day(
     dt: str,
     done: set[str] | None = None,
     max_parallel: int = 8,
+    on_finished=None,
 ) -> DayRun:
     """Store day ``dt`` of every computable enabled tag.
 
@@ -149,6 +150,8 @@ def compute_enabled_tags_for_day(
         except Exception as exc:  # reported per tag; other tags go on
             log.warning("tag %s failed for %s: %s", tag.code, dt, exc)
             return tag, (str(exc).splitlines()[0] if str(exc) else repr(exc))
+        if on_finished is not None:
+            on_finished(tag)
         return tag, None
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
@@ -165,21 +168,20 @@ def compute_enabled_tags_for_day(
 
 
 def stored_long_rows(store: TagStore, tags: list[TagDef], dt: str) -> DataFrame:
-    """One day of the given tags' tables stacked as (uid, tag_code, tag_value text)."""
-    parts = [
-        store.read_day(t.table_name, dt).select(
-            "uid",
-            F.lit(t.table_name).alias("tag_code"),
-            F.col("tag_value").cast("string").alias("tag_value"),
-        )
+    """One day of the given tags' tables stacked as (uid, tag_code, tag_value text).
+
+    One ``UNION ALL`` statement is analysed once, whatever the number of
+    tags; each branch prunes its table to the day's partition.
+    """
+    if not tags:
+        raise CatalogError("no tag is enabled")
+    branches = [
+        f"SELECT uid, '{checked_identifier(t.table_name)}' AS tag_code, "
+        f"CAST(tag_value AS STRING) AS tag_value FROM {store.qualified(t.table_name)} "
+        "WHERE dt = :dt"
         for t in tags
     ]
-    if not parts:
-        raise CatalogError("no tag is enabled")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return store.spark.sql("\nUNION ALL\n".join(branches), args={"dt": dt})
 
 
 def day_run_rows(store: TagStore, run: DayRun) -> DataFrame:
@@ -303,11 +305,16 @@ def build_bitmap_index(spark: SparkSession, store: TagStore, tags: list[TagDef],
         raise ValueError(f"profile of {dt} holds a user id that is no integer: {bad!r}")
     store.ensure_index_tables()
     usable = [t for t in tags if t.value_type in ("1", "2", "3", "4")]
-    for index_table in INDEX_TABLE_ORDER:
+
+    def one(index_table: str) -> None:
         mine = [t for t in usable if index_table_of(t.value_type) == index_table]
         rows = index_rows(profile, mine) if mine else empty_index_rows(spark, index_table)
         store.replace_day(index_table_name(index_table), rows, dt)
 
+    # The four tables are independent jobs over the same stored profile.
+    with ThreadPoolExecutor(max_workers=len(INDEX_TABLE_ORDER)) as pool:
+        list(pool.map(one, INDEX_TABLE_ORDER))
+
 
 def index_user_counts(store: TagStore, dt: str) -> DataFrame:
     """Users per (tag_code, tag_value) of the stored index of ``dt``."""
@@ -337,10 +344,10 @@ def daily_profile_refresh(
     resolved = ResolvedCatalog.read(catalog)
     run_id = run_id or uuid.uuid4().hex
     done = store.finished_items("daily", run_id, dt)
-    run = compute_enabled_tags_for_day(spark, resolved, store, dt, done=done)
-    for tag in run.computed:
-        if tag.table_name not in done:
-            store.mark_finished("daily", run_id, dt, tag.table_name)
+    run = compute_enabled_tags_for_day(
+        spark, resolved, store, dt, done=done,
+        on_finished=lambda tag: store.mark_finished("daily", run_id, dt, tag.table_name),
+    )
     if run.failed:
         raise RuntimeError(f"tags failed for {dt}: {run.failed}")
     build_profile(store, stored_long_rows(store, run.computed, dt), run.computed, dt)
