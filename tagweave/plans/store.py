@@ -159,30 +159,38 @@ class TagStore:
 
     # -- progress of resumable runs -------------------------------------------
     PROGRESS = "job_progress"
+    _PROGRESS_SCHEMA = "job string, run_id string, scope string, item string, finished_at timestamp"
 
-    def _ensure_progress(self) -> None:
-        if not self.exists(self.PROGRESS):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(self.PROGRESS)} "
-                "(job STRING, run_id STRING, scope STRING, item STRING, finished_at TIMESTAMP) "
-                f"USING parquet LOCATION {sql_string(self.location(self.PROGRESS))}"
-            )
+    def _progress_dir(self, job: str, run_id: str) -> str:
+        return f"{self.location(self.PROGRESS)}/{checked_identifier(job)}/{checked_identifier(run_id)}"
 
     def mark_finished(self, job: str, run_id: str, scope: str, item: str) -> None:
-        """Record that one item (a tag or a day) of a run is stored."""
-        self._ensure_progress()
+        """Record that one item (a tag or a day) of a run is stored.
+
+        Each marker is its own small folder, so tags finishing at the same
+        time in parallel jobs never share an output folder.
+        """
         row = self.spark.createDataFrame(
             [(job, run_id, scope, item)], "job string, run_id string, scope string, item string"
         ).withColumn("finished_at", F.current_timestamp())
-        row.write.insertInto(self.qualified(self.PROGRESS))
+        row.coalesce(1).write.mode("errorifexists").parquet(
+            f"{self._progress_dir(job, run_id)}/{uuid.uuid4().hex}"
+        )
 
     def finished_items(self, job: str, run_id: str, scope: str) -> set[str]:
         """Items an earlier attempt of the same run finished."""
-        self._ensure_progress()
-        done = self.table(self.PROGRESS).where(
-            (F.col("job") == job) & (F.col("run_id") == run_id) & (F.col("scope") == scope)
-        )
-        return {r["item"] for r in done.select("item").distinct().collect()}
+        try:
+            done = (
+                self.spark.read.schema(self._PROGRESS_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self._progress_dir(job, run_id))
+            )
+            rows = done.where(F.col("scope") == scope).select("item").distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return set()
+            raise
+        return {r["item"] for r in rows}
 
     # -- bitmap index -------------------------------------------------------
     def ensure_index_tables(self) -> None:
