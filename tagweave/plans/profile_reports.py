@@ -735,3 +735,15 @@ SELECT tag_code, uid, old_value, new_value,
             ELSE 'changed' END AS change
 FROM both_days WHERE old_value IS DISTINCT FROM new_value
 """
+
+TAG_VALUE_CAST_SQL = """
+WITH t AS (
+  SELECT DISTINCT lower(tag_code) AS code, tag_value_type FROM tag_info
+  WHERE tag_value_type IN ('1', '2', '3', '4'))
+SELECT r.row_id, r.tag_code,
+       CASE t.tag_value_type
+            WHEN '1' THEN CAST(TRY_CAST(r.tag_value AS BIGINT) AS VARCHAR)
+            WHEN '2' THEN CAST(TRY_CAST(r.tag_value AS DECIMAL(10,0)) AS VARCHAR)
+            ELSE r.tag_value END AS typed_value
+FROM tag_rows r JOIN t ON t.code = r.tag_code
+"""

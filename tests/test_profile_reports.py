@@ -24,6 +24,7 @@ CASES = [
     (pr.duplicate_tag_max_all, pr.DUPLICATE_TAG_MAX_SQL),
     (pr.profile_pivot_fixed, pr.PROFILE_PIVOT_SQL),
     (pr.tag_day_scan, pr.TAG_DAY_SCAN_SQL),
+    (pr.tag_value_cast, pr.TAG_VALUE_CAST_SQL),
     (pr.uid_validate_integer, pr.UID_VALIDATE_INTEGER_SQL),
     (pr.uid_quarantine, pr.UID_QUARANTINE_SQL),
     (pr.empty_tags_for_day, pr.EMPTY_TAGS_FOR_DAY_SQL),
