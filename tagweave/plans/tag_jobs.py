@@ -167,6 +167,24 @@ def compute_enabled_tags_for_day(
     return run
 
 
+RUN_REPORT = "tag_run_report"
+
+
+def record_day_run(spark: SparkSession, store: TagStore, run: DayRun) -> None:
+    """Replace the day's run report: each tag computed, skipped or failed, with a reason."""
+    if not store.exists(RUN_REPORT):
+        store._create_partitioned(
+            RUN_REPORT, "tag_id BIGINT, tag_code STRING, status STRING, reason STRING", None
+        )
+    rows = [(t.id, t.table_name, "computed", None) for t in run.computed]
+    rows += [(tag_id, None, "skipped", reason) for tag_id, reason in run.skipped]
+    rows += [(tag_id, None, "failed", reason) for tag_id, reason in run.failed]
+    report = spark.createDataFrame(
+        rows, "tag_id bigint, tag_code string, status string, reason string"
+    )
+    store.replace_day(RUN_REPORT, report, run.dt)
+
+
 def stored_long_rows(store: TagStore, tags: list[TagDef], dt: str) -> DataFrame:
     """One day of the given tags' tables stacked as (uid, tag_code, tag_value text).
 
@@ -348,6 +366,7 @@ def daily_profile_refresh(
         spark, resolved, store, dt, done=done,
         on_finished=lambda tag: store.mark_finished("daily", run_id, dt, tag.table_name),
     )
+    record_day_run(spark, store, run)
     if run.failed:
         raise RuntimeError(f"tags failed for {dt}: {run.failed}")
     build_profile(store, stored_long_rows(store, run.computed, dt), run.computed, dt)

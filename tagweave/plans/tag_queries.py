@@ -191,6 +191,7 @@ def compute_enabled_tags_for_day(
     run = tag_jobs.compute_enabled_tags_for_day(
         spark, tag_jobs.ResolvedCatalog.read(catalog), store, dt
     )
+    tag_jobs.record_day_run(spark, store, run)
     return tag_jobs.day_run_rows(store, run)
 
 

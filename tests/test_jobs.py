@@ -24,6 +24,9 @@ def test_daily_refresh_counts_cover_every_profile_user(spark, sf001):
     serving = TagStore(spark, store.root, store.database + "_serving")
     run = tag_jobs.daily_profile_refresh(spark, catalog, store, serving, "2026-02-28")
     assert not run.failed and {t for t, _ in run.skipped} == {306}
+    report = {r["tag_id"]: (r["status"], r["reason"])
+              for r in store.read_day(tag_jobs.RUN_REPORT, "2026-02-28").collect()}
+    assert report[306] == ("skipped", "shared_task") and report[101] == ("computed", None)
     users = store.read_profile("2026-02-28").count()
     sums = tag_jobs.index_user_counts(store, "2026-02-28").groupBy("tag_code").agg(
         F.sum("user_count").alias("s"))
