@@ -141,7 +141,7 @@ def fit_language_model(
 
     temperature = min((0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0), key=loss)
     sure = _softmax(raw / temperature).max(axis=1)
-    accept = min(float(np.quantile(sure, false_rejects)), 0.5)
+    accept = min(float(np.quantile(sure, false_rejects)), 1 / len(languages) + 0.25)
     return LanguageModel(tuple(languages), scores.astype(np.float32), bias, temperature, accept)
 
 
