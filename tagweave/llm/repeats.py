@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagweave.llm.common import map_batches, mix, utf8, whole_text
+from tagweave.llm.common import map_batches, mix, utf8, whole_text, written
 from tagweave.sources.tables import read_table
 
 LENGTH, GRAM = 50, 20
@@ -27,8 +27,8 @@ LEFT, RIGHT = LENGTH - GRAM, LENGTH
 #: Bits of the filter of shared anchors, 16 MB. With more anchors it lets more unshared ones pass,
 #: which costs time and changes no result.
 FILTER_BITS = 1 << 27
-#: Surroundings that are compared in one task, about.
-GROUP_ROWS = 100_000
+#: Shared anchors whose surroundings are compared together, about.
+GROUP_ROWS = 40_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -42,11 +42,14 @@ def _sliding(smaller, x: np.ndarray, width: int) -> np.ndarray:
     return smaller(out[:count], out[width - reach : width - reach + count])
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all 50-byte strings that lie within one text."""
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of all 50-byte strings that lie within one text.
+
+    Third is the anchor's hash for the string at every place, 0 where none lies within one text.
+    """
     count = len(data) - GRAM + 1
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     eight = np.ndarray(len(data) - 7, "<u8", data.tobytes(), 0, (1,))
     hashes = mix(eight[:count])
     for at in (8, GRAM - 8):
@@ -60,18 +63,19 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     edge = np.zeros(width - 1, np.uint64)
     chosen = _sliding(np.maximum, np.concatenate((edge, least, edge)), width)
     places = np.flatnonzero(chosen == hashes)
-    return places, hashes[places]
+    return places, hashes[places], least
 
 
-def _surroundings(data: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each anchor its text's number and the bytes around it, then how many are to its left and right."""
-    owner = np.searchsorted(ends, places, "right") - 1
-    left = np.minimum(places - ends[owner], LEFT)
-    right = np.minimum(ends[owner + 1] - places, RIGHT)
+def _surroundings(data: np.ndarray, places: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each anchor the bytes of the strings that have it, then how many are to its left and right."""
+    starts = places[:, None] - np.arange(LEFT, -1, -1)
+    own = (least[np.clip(starts, 0, len(least) - 1)] == hashes[:, None]) & (starts >= 0) & (starts < len(least))
+    left = LEFT - own.argmax(axis=1)
+    right = LENGTH - own[:, ::-1].argmax(axis=1)
     step = np.arange(-LEFT, RIGHT)
     around = data[np.clip(places[:, None] + step, 0, len(data) - 1)]
     around[(step < -left[:, None]) | (step >= right[:, None])] = 0
-    return owner, np.hstack((around, left[:, None].astype(np.uint8), right[:, None].astype(np.uint8)))
+    return np.hstack((around, left[:, None].astype(np.uint8), right[:, None].astype(np.uint8)))
 
 
 def _key(around: np.ndarray) -> np.ndarray:
@@ -122,7 +126,7 @@ def _shared_filter(rows: DataFrame) -> tuple[np.ndarray, int]:
 
     def list_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, ends = utf8(batch.column(2))
-        places, hashes = anchors(data, ends)
+        places, hashes, _ = anchors(data, ends)
         owner = np.searchsorted(ends, places, "right") - 1
         once = np.unique(hashes ^ mix(owner.astype(np.uint64)), return_index=True)[1]
         return pa.RecordBatch.from_arrays([pa.array(hashes[once].view(np.int64))], names=["anchor"])
@@ -157,11 +161,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def chosen(batch: pa.RecordBatch):
         data, ends = utf8(batch.column(2))
-        places, hashes = anchors(data, ends)
+        places, hashes, least = anchors(data, ends)
         bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
         on = (shared_bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
         places, hashes = places[on == 1], hashes[on == 1]
-        owner, around = _surroundings(data, ends, places)
+        owner = np.searchsorted(ends, places, "right") - 1
+        around = _surroundings(data, places, hashes, least)
         return places - ends[owner], hashes, owner, around
 
     def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -181,16 +186,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         columns = [pa.array(key[first]), pa.array(hashes[first].view(np.int64)), pa.array(document[first]), rows_of]
         return pa.RecordBatch.from_arrays(columns, names=["key", "anchor", "document", "around"])
 
+    # Each batch of texts sends a surrounding once, however many of them have it.
     groups = max(1, total // GROUP_ROWS)
-    distinct = (
-        map_batches(rows, contexts, "key bigint, anchor bigint, document bigint, around binary")
-        .groupBy("key").agg(F.min("document").alias("document"), F.first("anchor").alias("anchor"), F.first("around").alias("around"))
-        .select("key", "document", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group"))
+    grouped = map_batches(rows, contexts, "key bigint, anchor bigint, document bigint, around binary").select(
+        "key", "document", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group")
     )
 
     def owners(table: pa.Table) -> pa.Table:
-        around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        least = smallest_owners(around, table["document"].to_numpy())
+        key, document = table["key"].to_numpy(), table["document"].to_numpy()
+        order = np.lexsort((document, key))
+        first = order[np.append(True, key[order][1:] != key[order][:-1])]
+        key, document = key[first], document[first]
+        around = np.frombuffer(b"".join(table["around"].take(pa.array(first)).to_pylist()), np.uint8).reshape(len(first), -1)
+        least = smallest_owners(around, document)
         # Neighbouring strings with one owner make one row.
         new = np.ones(least.shape, bool)
         new[:, 1:] = least[:, 1:] != least[:, :-1]
@@ -199,12 +207,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         row, width = at // least.shape[1], least.shape[1]
         found = least.ravel()[at] != _LAST
         columns = {
-            "key": table["key"].to_numpy()[row], "owner": least.ravel()[at],
+            "key": key[row], "owner": least.ravel()[at],
             "nearest": (at % width).astype(np.int32), "farthest": (stop % width).astype(np.int32),
         }
         return pa.table({name: pa.array(values[found]) for name, values in columns.items()})
 
-    owned = distinct.groupBy("group").applyInArrow(owners, "key bigint, owner bigint, nearest int, farthest int")
+    owned = grouped.groupBy("group").applyInArrow(owners, "key bigint, owner bigint, nearest int, farthest int")
+    owned = written(owned, "string-owners")
     places = map_batches(rows, occurrences, "around_key bigint, document bigint, text_hash int, place bigint")
     return (
         places.join(owned, F.col("around_key") == F.col("key"))
