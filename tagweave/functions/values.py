@@ -90,7 +90,7 @@ def missing_as_default_sql(column: str) -> str:
 def uid_is_valid(uid: Column) -> Column:
     """True when a text user id is ASCII digits only and fits a signed 64-bit integer."""
     return F.coalesce(
-        uid.rlike("^[0-9]+$") & uid.try_cast("bigint").isNotNull(), F.lit(False)
+        uid.rlike("\\A[0-9]+\\z") & uid.try_cast("bigint").isNotNull(), F.lit(False)
     )
 
 
@@ -117,11 +117,11 @@ def uid_problem(uid: Column) -> Column:
         .when(uid == F.lit(""), F.lit("empty"))
         .when(uid.startswith("-") | uid.startswith("+"), F.lit("sign"))
         .when(uid.rlike("[\\s\\p{Z}]"), F.lit("space"))
-        .when(uid.rlike("^[0-9]+$"), F.lit("range"))
+        .when(uid.rlike("\\A[0-9]+\\z"), F.lit("range"))
         .otherwise(F.lit("not_a_number"))
     )
 
 
 def is_identifier(code: Column) -> Column:
     """Tag codes must be letters, digits and underscores to name a table."""
-    return F.coalesce(code.rlike("^[A-Za-z0-9_]+$"), F.lit(False))
+    return F.coalesce(code.rlike("\\A[A-Za-z0-9_]+\\z"), F.lit(False))

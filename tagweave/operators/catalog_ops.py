@@ -19,6 +19,7 @@ from tagweave.functions.values import (
     CatalogError,
     is_identifier,
 )
+from tagweave.session import scratch_dir
 from tagweave.sources.catalog import Catalog
 
 VALID_TYPE_CODES = tuple(VALUE_TYPES)
@@ -316,26 +317,33 @@ def tag_of_task(catalog: Catalog, task_id: int) -> TagDef:
 
 
 def tree_walk(spark: SparkSession, tag_info: DataFrame) -> DataFrame:
-    """Walk every tag up its parent links with a recursive query.
+    """Walk every tag up its parent links, to any depth.
 
     One row per (tag, ancestor reached) including the tag itself at step 1.
     The walk stops at a root, at a parent id that names no tag, or where a
-    tag would repeat (a cycle).
+    tag would repeat (a cycle). Each round appends to the longest walks those
+    that begin at their end, so a chain of n tags takes log2(n) rounds.
     """
-    return spark.sql(
-        """
-        WITH RECURSIVE walk(id, cur, parent, names, seen, steps) AS (
-          SELECT id, id, parent_tag_id, array(tag_name), array(id), 1 FROM {tags}
-          UNION ALL
-          SELECT w.id, t.id, t.parent_tag_id, concat(array(t.tag_name), w.names),
-                 concat(w.seen, array(t.id)), w.steps + 1
-          FROM walk w JOIN {tags} t ON t.id = w.parent
-          WHERE NOT array_contains(w.seen, t.id)
-        )
-        SELECT * FROM walk
-        """,
-        tags=tag_info.select("id", "parent_tag_id", "tag_name"),
+    walk = tag_info.select(
+        "id", F.col("id").alias("cur"), F.col("parent_tag_id").alias("parent"),
+        F.array("tag_name").alias("names"), F.array("id").alias("seen"), F.lit(1).alias("steps"),
     )
+    length = 1
+    while True:
+        path = scratch_dir(spark, "tag-walk")
+        walk.write.parquet(path)
+        walk = spark.read.schema(walk.schema).parquet(path)
+        low, up = walk.where(F.col("steps") == length).alias("low"), walk.alias("up")
+        joined = low.join(up, F.col("low.parent") == F.col("up.id")).where(
+            ~F.arrays_overlap("low.seen", "up.seen")
+        )
+        longer = joined.select(
+            "low.id", "up.cur", "up.parent", F.concat("up.names", "low.names").alias("names"),
+            F.concat("low.seen", "up.seen").alias("seen"), (F.col("low.steps") + F.col("up.steps")).alias("steps"),
+        )
+        if longer.isEmpty():
+            return walk
+        walk, length = walk.unionByName(longer), 2 * length
 
 
 def tag_tree_paths(spark: SparkSession, tag_info: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ import datetime
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +23,9 @@ from tagweave.sources.catalog import Catalog
 
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
-# Above this many rules a task's mapping is a join instead of an inline
-# expression; both give the same rows.
-MAX_INLINE_RULES = 10_000
-
-
 def validate_business_date(dt: str) -> str:
     """A business date must be a real calendar date written 'yyyy-MM-dd'."""
-    if not isinstance(dt, str) or not _ISO_DATE.match(dt):
+    if not isinstance(dt, str) or not _ISO_DATE.fullmatch(dt):
         raise ValueError(f"business date must be 'yyyy-MM-dd': {dt!r}")
     try:
         datetime.date.fromisoformat(dt)
@@ -81,52 +77,6 @@ def _key_type(value_type: T.DataType) -> str:
     return value_type.simpleString()
 
 
-def map_tag_values(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Recode ``query_value`` to rule labels as ``tag_value``.
-
-    A key is converted to the raw value's type (decimals compare as double);
-    keys that do not convert, NULL keys and NULL raw values never match.
-    Among rules with equal converted keys the lowest rule id wins. Unmatched
-    rows keep their place with a NULL ``tag_value``. The rule set comes from
-    the catalog; it is inlined as a map literal when small enough, otherwise
-    joined, leaving Spark's size check to broadcast it and adaptive
-    execution to split a skewed raw value.
-    """
-    qv_type = dict((f.name, f.dataType) for f in rows.schema)["query_value"]
-    key_type = _key_type(qv_type)
-    converted = rules.select(
-        "id",
-        F.col("query_value").try_cast(key_type).alias("_key"),
-        F.col("sub_tag_value").alias("_label"),
-    ).where(F.col("_key").isNotNull())
-    first = Window.partitionBy("_key").orderBy("id")
-    winners = converted.withColumn("_rk", F.row_number().over(first)).where(
-        F.col("_rk") == 1
-    )
-    probe = F.col("query_value").cast(key_type)
-    count = winners.count()
-    if count <= MAX_INLINE_RULES:
-        pairs = winners.select("_key", "_label").collect()
-        if not pairs:
-            return rows.withColumn("tag_value", F.lit(None).cast("string"))
-        lookup = F.create_map(
-            *[
-                x
-                for r in pairs
-                for x in (F.lit(r["_key"]).cast(key_type), F.lit(r["_label"]).cast("string"))
-            ]
-        )
-        return rows.withColumn(
-            "tag_value", F.when(probe.isNotNull(), F.try_element_at(lookup, probe))
-        )
-    table = winners.select("_key", "_label")
-    return (
-        rows.withColumn("_probe", probe)
-        .join(table, F.col("_probe") == F.col("_key"), "left")
-        .select(*rows.columns, F.col("_label").alias("tag_value"))
-    )
-
-
 @dataclass(frozen=True)
 class Rule:
     """One usable value rule: raw key text and the label it writes."""
@@ -137,17 +87,8 @@ class Rule:
 
 
 def catalog_rules(catalog: Catalog) -> dict[int, list[Rule]]:
-    """Usable rules of every task, in rule id order, read once per run.
-
-    The rule table is part of the catalog and small; its size is checked
-    before it is collected.
-    """
+    """Usable rules of every task, in rule id order, read once per run."""
     labelled = rule_labels(catalog.task_tag_rule, catalog.tag_info)
-    count = labelled.count()
-    if count > MAX_INLINE_RULES:
-        raise CatalogError(
-            f"{count} rules exceed {MAX_INLINE_RULES}; map them with map_tag_values"
-        )
     out: dict[int, list[Rule]] = {}
     for r in labelled.orderBy("id").collect():
         out.setdefault(r["task_id"], []).append(Rule(r["id"], r["query_value"], r["sub_tag_value"]))
@@ -155,25 +96,34 @@ def catalog_rules(catalog: Catalog) -> dict[int, list[Rule]]:
 
 
 def map_with_rules(rows: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Recode ``query_value`` through a task's rules, given in rule id order.
+    """Recode ``query_value`` through a task's rules to ``tag_value``.
 
-    The rules become one CASE expression in id order, so the first (lowest
-    id) matching key wins; NULL keys and keys that do not convert to the raw
-    value's type never match, and no match leaves NULL.
+    Keys are converted to the raw value's type (decimals compare as double)
+    and joined to it; of equal keys the lowest rule id wins. NULL keys and
+    keys that do not convert never match, and no match leaves NULL. Spark
+    knows the rules' size and broadcasts them only while they are small.
     """
     qv_type = dict((f.name, f.dataType) for f in rows.schema)["query_value"]
     key_type = _key_type(qv_type)
-    probe = F.col("query_value").cast(key_type)
-    expr = None
-    for rule in rules:
-        if rule.key is None:
-            continue
-        key = F.lit(rule.key).try_cast(key_type)
-        label = F.lit(rule.label).cast("string")
-        expr = F.when(probe == key, label) if expr is None else expr.when(probe == key, label)
-    if expr is None:
-        expr = F.lit(None).cast("string")
-    return rows.withColumn("tag_value", expr)
+    table = pa.table(
+        {
+            "_id": pa.array([r.id for r in rules], pa.int64()),
+            "_text": pa.array([r.key for r in rules], pa.string()),
+            "_label": pa.array([r.label for r in rules], pa.string()),
+        }
+    )
+    labels = (
+        rows.sparkSession.createDataFrame(table)
+        .select(F.col("_text").try_cast(key_type).alias("_key"), "_id", "_label")
+        .where(F.col("_key").isNotNull())
+        .groupBy("_key")
+        .agg(F.min_by("_label", "_id").alias("_label"))
+    )
+    return (
+        rows.withColumn("_probe", F.col("query_value").cast(key_type))
+        .join(labels, F.col("_probe") == F.col("_key"), "left")
+        .select(*rows.columns, F.col("_label").alias("tag_value"))
+    )
 
 
 def tag_values(spark: SparkSession, task_sql: str, rules: list[Rule], dt: str) -> DataFrame:
@@ -184,17 +134,6 @@ def tag_values(spark: SparkSession, task_sql: str, rules: list[Rule], dt: str) -
     return map_with_rules(rows, rules)
 
 
-def tag_values_for_task(
-    spark: SparkSession, catalog: Catalog, task_id: int, task_sql: str, dt: str
-) -> DataFrame:
-    """(uid, query_value, tag_value) of one task and date, mapping rules if any."""
-    rows = run_tag_query(spark, task_sql, dt)
-    rules = usable_rules(catalog, task_id)
-    if rules.limit(1).count() == 0:
-        return rows.withColumn("tag_value", F.col("query_value"))
-    return map_tag_values(rows, rules)
-
-
 def passthrough_values(
     spark: SparkSession, catalog: Catalog, task_id: int, task_sql: str, dt: str
 ) -> DataFrame:

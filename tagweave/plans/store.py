@@ -48,7 +48,7 @@ def sql_string(text: str) -> str:
 
 
 def checked_identifier(name: str) -> str:
-    if not name or not _IDENT.match(name):
+    if not name or not _IDENT.fullmatch(name):
         raise CatalogError(f"not a usable table name: {name!r}")
     return name
 

@@ -8,26 +8,30 @@ code with a continuous trigger keeps the targets current as files arrive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagweave.plans.profile_reports import profile_codes
 from tagweave.session import scratch_dir
 from tagweave.sources.catalog import load_catalog
-from tagweave.sources.tables import TAG_ROWS, read_table
+from tagweave.sources.tables import TAG_ROWS, read_table, table_path
 from tagweave.streaming import log_streams as ls
 
 LOG = "behavior_log"
 
 
-def _log_stream(spark: SparkSession, base_dir: str) -> tuple[DataFrame, object]:
-    schema = read_table(spark, base_dir, LOG).schema
-    return ls.file_stream(spark, base_dir, schema, glob=f"{LOG}.parquet"), schema
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> tuple[DataFrame, StructType]:
+    """Stream a table that is a folder of part files, or one file among others."""
+    table = read_table(spark, base_dir, name)
+    path = table_path(base_dir, name)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return ls.file_stream(spark, base_dir, table.schema, glob=f"{name}.parquet"), table.schema
+    return ls.file_stream(spark, path, table.schema), table.schema
 
 
 def stream_deduplicated_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean log after streaming the whole table: one row per log_id."""
     root = scratch_dir(spark, "stream")
-    stream, schema = _log_stream(spark, base_dir)
+    stream, schema = table_stream(spark, base_dir, LOG)
     ls.deduplicate_log(spark, stream, schema, f"{root}/clean_log", f"{root}/_ck/clean").awaitTermination()
     clean = spark.read.schema(schema).parquet(f"{root}/clean_log")
     return clean.select("log_id", "user_id", "page_id", "ts", "dt")
@@ -36,7 +40,7 @@ def stream_deduplicated_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_day_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views per arrival day and user after streaming the whole log."""
     root = scratch_dir(spark, "stream")
-    stream, _ = _log_stream(spark, base_dir)
+    stream, _ = table_stream(spark, base_dir, LOG)
     ls.day_page_views(stream, f"{root}/day_pv", f"{root}/_ck/day_pv").awaitTermination()
     return ls.read_day_page_views(spark, f"{root}/day_pv")
 
@@ -44,7 +48,7 @@ def stream_day_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_last_active_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last active UTC date and distinct events per user after streaming the log."""
     root = scratch_dir(spark, "stream")
-    stream, schema = _log_stream(spark, base_dir)
+    stream, schema = table_stream(spark, base_dir, LOG)
     ls.deduplicate_log(spark, stream, schema, f"{root}/clean_log", f"{root}/_ck/clean").awaitTermination()
     clean = ls.file_stream(spark, f"{root}/clean_log", schema)
     ls.last_active(spark, clean, f"{root}/last_active", f"{root}/_ck/last_active").awaitTermination()
@@ -59,24 +63,11 @@ def stream_profile_upsert(
     """The serving profile kept current from streamed tag rows; three columns shown."""
     root = scratch_dir(spark, "stream")
     codes = profile_codes(load_catalog(spark, base_dir))
-    schema = read_table(spark, base_dir, TAG_ROWS).schema
-    stream = ls.file_stream(spark, base_dir, schema, glob=f"{TAG_ROWS}.parquet")
+    stream, _ = table_stream(spark, base_dir, TAG_ROWS)
     ls.profile_upserts(stream, codes, f"{root}/profile", f"{root}/_ck/profile").awaitTermination()
     return ls.read_profile_upserts(spark, f"{root}/profile", codes).select("uid", *columns)
 
 
-def last_active_at_rest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same result computed over the whole log as a batch, for comparison."""
-    from tagweave.session import utc_session
-
-    with utc_session(spark):
-        log = read_table(spark, base_dir, LOG).where(F.col("user_id").isNotNull())
-        return log.groupBy(F.col("user_id").cast("string").alias("uid")).agg(
-            F.date_format(F.max(F.to_date("ts")), "yyyy-MM-dd").alias("last_date"),
-            F.countDistinct("log_id").cast("bigint").alias("events"),
-        )
-
-
 # -- reference SQL ------------------------------------------------------------------
 # DuckDB statements for what the streams hold once the whole table is consumed.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -143,6 +142,9 @@ def compute_enabled_tags_for_day(
     validate_business_date(dt)
     run = DayRun(dt=dt, skipped=list(resolved.skipped))
     todo = [t for t in resolved.tags if done is None or t.table_name not in done]
+    for tag in resolved.tags:
+        if tag not in todo:  # a new session may not know the table yet
+            store.ensure_tag_table(tag)
 
     def one(tag: TagDef) -> tuple[TagDef, str | None]:
         try:
@@ -167,6 +169,12 @@ def compute_enabled_tags_for_day(
     return run
 
 
+def raise_if_failed(run: DayRun) -> None:
+    """An incomplete day is an error; the tags that did finish stay stored."""
+    if run.failed:
+        raise RuntimeError(f"tags failed for {run.dt}: {run.failed}")
+
+
 RUN_REPORT = "tag_run_report"
 
 
@@ -267,9 +275,9 @@ def export_profile_jdbc(
     writer.jdbc(url, table, properties=dict(properties or {}))
 
 
-def first_invalid_uid(profile: DataFrame) -> str | None:
-    bad = profile.where(~uid_is_valid(F.col("uid"))).select("uid").limit(1).collect()
-    return bad[0]["uid"] if bad else None
+def invalid_uids(profile: DataFrame) -> list[str | None]:
+    """One user id that is no integer, which may be NULL, or an empty list."""
+    return [r["uid"] for r in profile.where(~uid_is_valid(F.col("uid"))).select("uid").limit(1).collect()]
 
 
 def index_rows(profile: DataFrame, tags: list[TagDef]) -> DataFrame:
@@ -318,9 +326,8 @@ def build_bitmap_index(spark: SparkSession, store: TagStore, tags: list[TagDef],
     """
     validate_business_date(dt)
     profile = store.read_profile(dt)
-    bad = first_invalid_uid(profile)
-    if bad is not None:
-        raise ValueError(f"profile of {dt} holds a user id that is no integer: {bad!r}")
+    if bad := invalid_uids(profile):
+        raise ValueError(f"profile of {dt} holds a user id that is no integer: {bad[0]!r}")
     store.ensure_index_tables()
     usable = [t for t in tags if t.value_type in ("1", "2", "3", "4")]
 
@@ -354,25 +361,22 @@ def daily_profile_refresh(
 ) -> DayRun:
     """Whole daily run: tag days, profile, serving copy and index of ``dt``.
 
-    Steps and finished tags are recorded under ``run_id``; restarting with
-    the same id skips tags already stored and redoes the rest. Every step
+    Finished tags are recorded under ``run_id``, if one is given; restarting
+    with the same id skips tags already stored and redoes the rest. Every step
     replaces whole days, so no row is ever duplicated.
     """
     validate_business_date(dt)
     resolved = ResolvedCatalog.read(catalog)
-    run_id = run_id or uuid.uuid4().hex
-    done = store.finished_items("daily", run_id, dt)
-    run = compute_enabled_tags_for_day(
-        spark, resolved, store, dt, done=done,
-        on_finished=lambda tag: store.mark_finished("daily", run_id, dt, tag.table_name),
-    )
+    done, mark = None, None
+    if run_id is not None:
+        done = store.finished_items("daily", run_id, dt)
+        mark = lambda tag: store.mark_finished("daily", run_id, dt, tag.table_name)
+    run = compute_enabled_tags_for_day(spark, resolved, store, dt, done=done, on_finished=mark)
     record_day_run(spark, store, run)
-    if run.failed:
-        raise RuntimeError(f"tags failed for {dt}: {run.failed}")
+    raise_if_failed(run)
     build_profile(store, stored_long_rows(store, run.computed, dt), run.computed, dt)
     export_profile(store, serving, dt)
     build_bitmap_index(spark, store, run.computed, dt)
-    store.mark_finished("daily", run_id, dt, "_complete")
     return run
 
 
@@ -401,22 +405,19 @@ def backfill_tag_dates(
     days = date_range(first, last)
     tag = tag_of_task(catalog, task_id)
     rules = catalog_rules(catalog).get(task_id, [])
-    run_id = run_id or uuid.uuid4().hex
-    done = store.finished_items("backfill", run_id, str(task_id))
+    store.ensure_tag_table(tag)
+    done = store.finished_items("backfill", run_id, str(task_id)) if run_id is not None else set()
     for day in days:
         if day in done:
             continue
         store_tag_day(spark, store, tag, rules, day)
-        store.mark_finished("backfill", run_id, str(task_id), day)
+        if run_id is not None:
+            store.mark_finished("backfill", run_id, str(task_id), day)
     return store.table(tag.table_name).where(F.col("dt").between(first, last)).select(
         "uid", F.col("tag_value").cast("string").alias("tag_value"), "dt"
     )
 
 
-def profile_columns(catalog: Catalog) -> list[str]:
-    return [t.table_name for t in profile_tags(catalog)]
-
-
 def profile_schema_drift(old: DataFrame, new: DataFrame) -> list[tuple[str, bool, bool, int | None]]:
     """Tag columns present in either of two profiles, where, and their new position."""
     old_cols = [c for c in old.columns if c != "uid"]

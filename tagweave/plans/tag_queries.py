@@ -192,6 +192,7 @@ def compute_enabled_tags_for_day(
         spark, tag_jobs.ResolvedCatalog.read(catalog), store, dt
     )
     tag_jobs.record_day_run(spark, store, run)
+    tag_jobs.raise_if_failed(run)
     return tag_jobs.day_run_rows(store, run)
 
 

@@ -8,7 +8,6 @@ scratch tables use the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import threading
 import uuid
@@ -54,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tagweave-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if sc.getCheckpointDir() is None:
@@ -66,11 +67,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder if the path is on the local file system."""
-    if is_local_path(path):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
