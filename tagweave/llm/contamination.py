@@ -20,6 +20,8 @@ MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 5, 6, 7))
 
 #: Benchmark seeds that are sent to every executor, about 100 MB; more are joined by a shuffle.
 BROADCAST_SEEDS = 2_000_000
+#: Words of the items to compare with documents that are sent likewise, about 50 MB.
+BROADCAST_WORDS = 10_000_000
 
 
 def _words(text):
@@ -76,6 +78,9 @@ def find_benchmark_passages(
         .agg(F.collect_list(F.struct("item_id", "begin", "item_words")).alias("hits"))
     )
     hits = written(hits, "benchmark-hits")
+    size = F.aggregate("hits", F.lit(0), lambda n, hit: n + F.size(hit["item_words"]) + 10)
+    if (hits.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_WORDS:
+        hits = F.broadcast(hits)
     total = lambda values: F.aggregate(values, F.lit(0), lambda a, x: a + x)
 
     def equal(hit):
