@@ -1,9 +1,12 @@
 """From signatures to classes: candidate pairs, exact checks and connected texts.
 
 Texts are known by their ``text_key``, so copies take part once, whatever
-their number. Hot buckets, which hold thousands of similar texts, are never
-expanded into all pairs: every text meets the texts that are central in the
-bucket and those next to it in the order of another band.
+their number. Hot buckets, which hold thousands of similar texts, are not
+expanded into all pairs. Every text first meets the texts that are central in
+the bucket and those next to it in the order of another band, which nearly
+always connects all that belong together. Texts of buckets that still hold
+several classes can then be split by longer bands, in which all pairs between
+classes are compared.
 """
 
 from __future__ import annotations
@@ -17,25 +20,38 @@ from tagweave.llm.common import map_batches, mix, shingles, text_key, whole_text
 
 #: Central texts that every text of a bucket is compared with, and neighbours.
 CENTRES, NEIGHBOURS = 8, 3
-#: Rows of a bucket that are put in order together.
-SORTED_ROWS = 5000
+#: Rows of a bucket that one task puts in order, or compares others with.
+BLOCK_ROWS = 5000
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """(a, b) text keys, a < b, that share the code of a band.
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """(text_key, code, beside, size) for each band whose code several texts share.
 
     ``signed`` has one row per text, with ``text_key`` and ``bands``, the
-    codes of its signature's bands. In buckets of up to four texts all pairs
-    come out. In larger ones a text is paired with the ``CENTRES`` members
-    whose bands are the commonest, which is where groups of edited copies
-    have their original, and with ``NEIGHBOURS`` others.
+    codes of its signature's bands. ``beside`` is the code of the next band
+    and ``size`` the number of texts in the bucket.
     """
     count = F.size("bands")
     codes = F.transform("bands", lambda code, i: F.struct(code.alias("code"), F.get("bands", (i + 1) % count).alias("beside")))
     rows = signed.select("text_key", F.inline(codes))
     sizes = rows.groupBy("code").agg(F.count("*").alias("size")).where("size > 1").withColumnRenamed("code", "shared")
-    shared = written(rows.join(sizes, F.col("code") == F.col("shared")).drop("shared"), "shared-bands")
+    return written(rows.join(sizes, F.col("code") == F.col("shared")).drop("shared"), "shared-bands")
 
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct (a, b), a < b, of the columns text_key and other."""
+    rows = rows.where("text_key != other")
+    return rows.select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct()
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """(a, b) text keys, a < b, that are to be compared first.
+
+    In buckets of up to four texts all pairs come out. In larger ones a text
+    is paired with the ``CENTRES`` members whose bands are the commonest,
+    which is where groups of edited copies have their original, and with
+    ``NEIGHBOURS`` others.
+    """
     central = shared.groupBy(F.col("text_key").alias("key")).agg(F.sum(F.log2("size")).alias("rank"))
     ranked = shared.join(central, F.col("text_key") == F.col("key")).select(
         "code", F.pmod(F.hash("text_key"), F.lit(CENTRES)).alias("slice"), F.struct("rank", "text_key").alias("text")
@@ -45,7 +61,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     )
     to_centres = shared.join(centres, F.col("code") == F.col("centre_code")).select("text_key", "other")
 
-    part = F.pmod(F.xxhash64("text_key"), F.ceil(F.col("size") / SORTED_ROWS))
+    part = F.pmod(F.xxhash64("text_key"), F.ceil(F.col("size") / BLOCK_ROWS))
     order = Window.partitionBy("code", "part").orderBy("beside", "text_key")
     before = F.array(*[F.lag("text_key", i).over(order) for i in range(1, NEIGHBOURS + 1)])
     to_neighbours = (
@@ -53,8 +69,41 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
         .select("text_key", before.alias("before"))
         .select("text_key", F.explode("before").alias("other"))
     )
-    pairs = to_centres.unionByName(to_neighbours).where("text_key != other")
-    return pairs.select(F.least("text_key", "other").alias("a"), F.greatest("text_key", "other").alias("b")).distinct()
+    return _pairs(to_centres.unionByName(to_neighbours))
+
+
+def split_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(code, text_key, size, root, main_root) of the buckets with texts of several classes.
+
+    ``roots`` has the (node, root) of the texts linked so far; other texts are
+    classes of their own. ``main_root`` is the bucket's largest class.
+    """
+    placed = shared.join(roots, F.col("text_key") == F.col("node"), "left").select(
+        "code", "text_key", "size", F.coalesce("root", "text_key").alias("root")
+    )
+    classes = placed.groupBy("code", "root").agg(F.count("*").alias("members"))
+    split = classes.groupBy(F.col("code").alias("split_code")).agg(
+        F.max(F.struct("members", "root")).alias("main"), F.count("*").alias("classes")
+    ).where("classes > 1").select("split_code", F.col("main.root").alias("main_root"))
+    return placed.join(split, F.col("code") == F.col("split_code")).drop("split_code")
+
+
+def pairs_between_classes(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(a, b) text keys, a < b, that share a band and are not yet in one class.
+
+    In each bucket the texts outside its largest class meet all others, in
+    blocks of about ``BLOCK_ROWS`` rows, so a large bucket is spread over
+    many tasks.
+    """
+    rows = written(split_buckets(shared, roots), "split-buckets")
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    every = rows.select(
+        "code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"), F.col("text_key").alias("other"), F.col("root").alias("other_root")
+    )
+    outside = rows.where("root != main_root").select(
+        "code", "text_key", "root", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+    )
+    return _pairs(outside.join(every, ["code", "block"]).where("root != other_root").select("text_key", "other"))
 
 
 def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
@@ -70,18 +119,22 @@ def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
     return common / np.maximum(size_a + size_b - common, 1)
 
 
+def chosen_texts(docs: DataFrame, owners: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, text), stored, of the text keys in ``wanted``."""
+    wanted = owners.join(wanted, "text_key").select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
+    keyed = docs.select("doc_id", text_key(whole_text()).alias("key"), whole_text().alias("text"))
+    own = keyed["doc_id"].eqNullSafe(wanted["own_id"]) & (keyed["key"] == wanted["own_key"])
+    return written(keyed.join(wanted, own).select("key", "text"), "candidate-texts").dropDuplicates(["key"])
+
+
 def verified_links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, least: float) -> DataFrame:
-    """(a, b, similarity) of the pairs that are at least ``least`` alike.
+    """(a, b, similarity) of the stored ``pairs`` that are at least ``least`` alike.
 
     ``owners`` names for each text_key one doc_id that has the text, so that
     of a thousand copies only one is read on.
     """
-    pairs = written(pairs, "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    wanted = owners.join(wanted, "text_key").select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
-    keyed = docs.select("doc_id", text_key(whole_text()).alias("key"), whole_text().alias("text"))
-    own = keyed["doc_id"].eqNullSafe(wanted["own_id"]) & (keyed["key"] == wanted["own_key"])
-    texts = written(keyed.join(wanted, own).select("key", "text"), "candidate-texts").dropDuplicates(["key"])
+    texts = chosen_texts(docs, owners, wanted)
     both = (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
@@ -127,3 +180,4 @@ def _to_smallest(edges: DataFrame, chosen) -> DataFrame:
     moved = edges.where(chosen).join(smallest, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = smallest.select(F.col("node").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(own).where("a != b").distinct()
+

@@ -126,6 +126,26 @@ def test_main_text(spark):
     assert texts[2] == texts[3] == texts[5] == ""
 
 
+def test_near_copy_classes_are_those_of_all_pairs(spark):
+    """Edits of edits: most texts are like their neighbours in the chain, few like a central one."""
+    draw, text, texts = random.Random(5), words(50, 150), []
+    for step in range(60):
+        text = list(text)
+        for _ in range(1 + step % 4):
+            text[draw.randrange(len(text))] = f"new{step}"
+        texts.append(" ".join(text))
+    a, b = zip(*[(i, j) for i in range(60) for j in range(i)])
+    alike = links.multiset_jaccard(pa.array([texts[i] for i in a]), pa.array([texts[j] for j in b]), 5)
+    expected = list(range(60))
+    for i, j, s in zip(a, b, alike):
+        if s >= 0.8:
+            low, high = sorted((expected[i], expected[j]))
+            expected = [low if c == high else c for c in expected]
+    found = near_copies.near_copy_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+    assert 1 < len(set(expected)) < 60
+
+
 def test_bag_signatures_estimate_weighted_similarity():
     a = " ".join(["one two three four five six"] * 9 + words(3, 60))
     b = " ".join(["one two three four five six"] * 4 + words(3, 60))
