@@ -366,7 +366,7 @@ def profile_history_upsert(
     columns: Sequence[str] = ("tg_base_gender", "tg_order_count_30d"),
 ) -> DataFrame:
     """Merge every stored day's profile into a latest-profile table, one row per uid."""
-    from tagweave.plans.history import merge_profile_day, read_history
+    from tagweave.plans.history import merge_profile_days, read_history
 
     store = scratch_store(spark, "history")
     rows = read_tag_rows(spark, base_dir)
@@ -376,9 +376,7 @@ def profile_history_upsert(
     codes = profile_codes(catalog)
     from tagweave.operators.profile import pivot_profile
 
-    for day in days:
-        profile = pivot_profile(rows.where(F.col("dt") == F.lit(day)), codes)
-        merge_profile_day(store, profile, day)
+    merge_profile_days(store, {day: pivot_profile(rows.where(F.col("dt") == F.lit(day)), codes) for day in days})
     return read_history(store).select("uid", "updated_dt", *columns)
 
 
