@@ -88,22 +88,34 @@ def split_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(split, F.col("code") == F.col("split_code")).drop("split_code")
 
 
-def pairs_between_classes(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def pairs_between_classes(
+    shared: DataFrame, roots: DataFrame, sketches: DataFrame | None = None, differing: int = 0
+) -> DataFrame:
     """(a, b) text keys, a < b, that share a band and are not yet in one class.
 
     In each bucket the texts outside its largest class meet all others, in
     blocks of about ``BLOCK_ROWS`` rows, so a large bucket is spread over
-    many tasks.
+    many tasks. With ``sketches`` (text_key, sketch), only pairs whose
+    sketches differ in at most ``differing`` bits come out of the join.
     """
     rows = written(split_buckets(shared, roots), "split-buckets")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    alike = F.col("root") != F.col("other_root")
+    if sketches is None:
+        rows = rows.withColumn("sketch", F.lit(None).cast("array<bigint>"))
+    else:
+        rows = rows.join(sketches.select("text_key", "sketch"), "text_key")
+        first = sketches.select(F.size("sketch")).first()
+        parts = [(F.get("sketch", F.lit(i)), F.get("other_sketch", F.lit(i))) for i in range(first[0] if first else 0)]
+        alike &= sum((F.bit_count(a.bitwiseXOR(b)) for a, b in parts), F.lit(0)) <= differing
     every = rows.select(
-        "code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"), F.col("text_key").alias("other"), F.col("root").alias("other_root")
+        "code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"),
+        F.col("text_key").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
     )
     outside = rows.where("root != main_root").select(
-        "code", "text_key", "root", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+        "code", "text_key", "root", "sketch", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
     )
-    return _pairs(outside.join(every, ["code", "block"]).where("root != other_root").select("text_key", "other"))
+    return _pairs(outside.join(every, ["code", "block"]).where(alike).select("text_key", "other"))
 
 
 def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
@@ -120,21 +132,24 @@ def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
 
 
 def chosen_texts(docs: DataFrame, owners: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, text), stored, of the text keys in ``wanted``."""
+    """(key, text), stored, of the text keys in ``wanted``.
+
+    ``owners`` names for each text_key one doc_id that has the text, so that
+    of a thousand copies only one is read on.
+    """
     wanted = owners.join(wanted, "text_key").select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
     keyed = docs.select("doc_id", text_key(whole_text()).alias("key"), whole_text().alias("text"))
     own = keyed["doc_id"].eqNullSafe(wanted["own_id"]) & (keyed["key"] == wanted["own_key"])
     return written(keyed.join(wanted, own).select("key", "text"), "candidate-texts").dropDuplicates(["key"])
 
 
-def verified_links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, words: int, least: float) -> DataFrame:
-    """(a, b, similarity) of the stored ``pairs`` that are at least ``least`` alike.
+def paired_texts(docs: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(key, text), stored, of all texts in the stored ``pairs``."""
+    return chosen_texts(docs, owners, pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
 
-    ``owners`` names for each text_key one doc_id that has the text, so that
-    of a thousand copies only one is read on.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = chosen_texts(docs, owners, wanted)
+
+def verified_links(texts: DataFrame, pairs: DataFrame, words: int, least: float) -> DataFrame:
+    """(a, b, similarity) of the ``pairs`` that are at least ``least`` alike, by their ``texts`` (key, text)."""
     both = (
         pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")

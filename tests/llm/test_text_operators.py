@@ -156,6 +156,18 @@ def test_bag_signatures_estimate_weighted_similarity():
     assert links.multiset_jaccard(pa.array([a]), pa.array([b]), 5)[0] == pytest.approx(exact)
 
 
+def test_sketches_keep_pairs_that_are_alike():
+    words = np.random.default_rng(3).integers(0, 10**9, 3000).astype(str)
+    text, size = " ".join(words[:1000]), 1200
+    # 22 changed words leave a similarity of 0.8, 60 one of 0.54 and 1,000 none.
+    others = [" ".join([f"x{w}" if i % (1000 // n) == 0 and i < n * (1000 // n) else w for i, w in enumerate(words[:1000])]) for n in (22, 60, 1000)]
+    alike = links.multiset_jaccard(pa.array([text] * 3), pa.array(others), 5)
+    sketches = near_copies.sketch_bits(near_copies.bag_signatures(pa.array([text, *others]), size=size))
+    bits = np.bitwise_count((sketches[0] ^ sketches[1:]).view(np.uint64)).sum(axis=1)
+    assert bits / size == pytest.approx((1 - alike) / 2, abs=0.06)
+    assert (bits <= near_copies.differing_bits(size, 0.8)).tolist() == [True, False, False]
+
+
 def test_near_copies(spark):
     base = words(4, 200)
     edited = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
