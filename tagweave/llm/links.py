@@ -3,10 +3,9 @@
 Texts are known by their ``text_key``, so copies take part once, whatever
 their number. Hot buckets, which hold thousands of similar texts, are not
 expanded into all pairs. Every text first meets the texts that are central in
-the bucket and those next to it in the order of another band, which nearly
-always connects all that belong together. Texts of buckets that still hold
-several classes can then be split by longer bands, in which all pairs between
-classes are compared.
+the bucket, which connects most that belong together. Texts of buckets that
+still hold several classes can then be split by longer bands, in which all
+pairs between classes are compared.
 """
 
 from __future__ import annotations
@@ -18,22 +17,22 @@ from pyspark.sql import functions as F
 
 from tagweave.llm.common import map_batches, mix, shingles, text_key, whole_text, written
 
-#: Central texts that every text of a bucket is compared with, and neighbours.
-CENTRES, NEIGHBOURS = 8, 3
-#: Rows of a bucket that one task puts in order, or compares others with.
+#: Central texts that every text of a large bucket is compared with first.
+CENTRES = 8
+#: Texts in a bucket of which all pairs are compared at once.
+SMALL = 4
+#: Rows of a bucket that one task compares others with.
 BLOCK_ROWS = 5000
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
-    """(text_key, code, beside, size) for each band whose code several texts share.
+    """(text_key, code, size) for each band whose code several texts share.
 
     ``signed`` has one row per text, with ``text_key`` and ``bands``, the
-    codes of its signature's bands. ``beside`` is the code of the next band
-    and ``size`` the number of texts in the bucket.
+    codes of its signature's bands. ``size`` is the number of texts in the
+    bucket.
     """
-    count = F.size("bands")
-    codes = F.transform("bands", lambda code, i: F.struct(code.alias("code"), F.get("bands", (i + 1) % count).alias("beside")))
-    rows = signed.select("text_key", F.inline(codes))
+    rows = signed.select("text_key", F.explode("bands").alias("code"))
     sizes = rows.groupBy("code").agg(F.count("*").alias("size")).where("size > 1").withColumnRenamed("code", "shared")
     return written(rows.join(sizes, F.col("code") == F.col("shared")).drop("shared"), "shared-bands")
 
@@ -47,29 +46,29 @@ def _pairs(rows: DataFrame) -> DataFrame:
 def central_pairs(shared: DataFrame) -> DataFrame:
     """(a, b) text keys, a < b, that are to be compared first.
 
-    In buckets of up to four texts all pairs come out. In larger ones a text
-    is paired with the ``CENTRES`` members whose bands are the commonest,
-    which is where groups of edited copies have their original, and with
-    ``NEIGHBOURS`` others.
+    In buckets of up to ``SMALL`` texts all pairs come out. In larger ones a
+    text is paired with the ``CENTRES`` members whose bands are the commonest,
+    which is where groups of edited copies have their original. What these
+    leave apart is left to ``pairs_between_classes``.
     """
-    central = shared.groupBy(F.col("text_key").alias("key")).agg(F.sum(F.log2("size")).alias("rank"))
-    ranked = shared.join(central, F.col("text_key") == F.col("key")).select(
+    order = Window.partitionBy("code").orderBy("text_key")
+    before = F.array(*[F.lag("text_key", i).over(order) for i in range(1, SMALL)])
+    in_small = (
+        shared.where(F.col("size") <= SMALL)
+        .select("text_key", before.alias("before"))
+        .select("text_key", F.explode("before").alias("other"))
+    )
+
+    large = shared.where(F.col("size") > SMALL)
+    central = large.groupBy(F.col("text_key").alias("key")).agg(F.sum(F.log2("size")).alias("rank"))
+    ranked = large.join(central, F.col("text_key") == F.col("key")).select(
         "code", F.pmod(F.hash("text_key"), F.lit(CENTRES)).alias("slice"), F.struct("rank", "text_key").alias("text")
     )
     centres = ranked.groupBy("code", "slice").agg(F.max("text").alias("centre")).select(
         F.col("code").alias("centre_code"), F.col("centre.text_key").alias("other")
     )
-    to_centres = shared.join(centres, F.col("code") == F.col("centre_code")).select("text_key", "other")
-
-    part = F.pmod(F.xxhash64("text_key"), F.ceil(F.col("size") / BLOCK_ROWS))
-    order = Window.partitionBy("code", "part").orderBy("beside", "text_key")
-    before = F.array(*[F.lag("text_key", i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    to_neighbours = (
-        shared.withColumn("part", part)
-        .select("text_key", before.alias("before"))
-        .select("text_key", F.explode("before").alias("other"))
-    )
-    return _pairs(to_centres.unionByName(to_neighbours))
+    to_centres = large.join(centres, F.col("code") == F.col("centre_code")).select("text_key", "other")
+    return _pairs(to_centres.unionByName(in_small))
 
 
 def split_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
