@@ -64,10 +64,15 @@ def central_pairs(shared: DataFrame) -> DataFrame:
     ranked = large.join(central, F.col("text_key") == F.col("key")).select(
         "code", F.pmod(F.hash("text_key"), F.lit(CENTRES)).alias("slice"), F.struct("rank", "text_key").alias("text")
     )
-    centres = ranked.groupBy("code", "slice").agg(F.max("text").alias("centre")).select(
-        F.col("code").alias("centre_code"), F.col("centre.text_key").alias("other")
+    centres = ranked.groupBy("code", "slice").agg(F.max("text").alias("centre")).groupBy(
+        F.col("code").alias("centre_code")
+    ).agg(F.collect_list("centre.text_key").alias("centres"))
+    # The buckets of a text mostly have the same centres, so each is named once before rows are made.
+    to_centres = (
+        large.join(centres, F.col("code") == F.col("centre_code"))
+        .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+        .select("text_key", F.explode("centres").alias("other"))
     )
-    to_centres = large.join(centres, F.col("code") == F.col("centre_code")).select("text_key", "other")
     return _pairs(to_centres.unionByName(in_small))
 
 
