@@ -1,9 +1,9 @@
 """Find licenses in texts with ordered signature rules.
 
 Every license has four rules: a notice that grants it, its identifier in a
-source header, its address and its bare name. Only texts with a license word
-are looked at, and of the rules only those whose keyword is in the text. A
-detection inside another of the same or higher priority is suppressed, so
+source header, its address and its bare name. Only texts with a name, an address or
+a header are looked at, and of the rules only those whose keyword is in the
+text. A detection inside another of the same or higher priority is suppressed, so
 that a notice counts once and not again for the name within it.
 """
 
@@ -88,6 +88,8 @@ llama-community | llama | llama\s+[0-9.]*\s*community\s+licen[cs]e | llama\.com/
 """
 
 _VERSION = r"(?:[\s,(-]*(?:version|v\.?)?\s*([0-9]+(?:\.[0-9]+)?))?"
+#: A name may run into its version, as in GPLv3, unless it ends in a digit itself.
+_NAME_END = r"(?:\b|(?<![0-9])(?=v?[0-9]+(?:\.[0-9]+)*\b))"
 _GRANT = (
     r"(?:licen[cs]ed|released|distributed|published|available|provided|redistribute[^.]{0,60}?)\s+under\s+"
     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+|an?\s+)?"
@@ -97,7 +99,7 @@ FORMS = (
     ("notice", 3, 0.99, None, lambda label, name, url: rf"\b{_GRANT}{name}{_VERSION}"),
     ("header", 3, 0.99, "spdx", lambda label, name, url: rf"spdx-license-identifier:\s*{label}\b(?:-([0-9]+(?:\.[0-9]+)?))?(?!-[a-z])"),
     ("address", 2, 0.95, "http", lambda label, name, url: rf"https?://(?:www\.)?{url}(?:license-)?[/-]?([0-9]+(?:\.[0-9]+)?)?"),
-    ("name", 1, 0.8, None, lambda label, name, url: rf"\b{name}\b{_VERSION}"),
+    ("name", 1, 0.8, None, lambda label, name, url: rf"\b{name}{_NAME_END}{_VERSION}"),
 )
 PRIORITIES = (1, 2, 3)
 
@@ -109,17 +111,26 @@ PHRASES = {
     "mit license": "mit",
 }
 
-GATE = r"(?i)licen[cs]e|spdx-|public\s+domain|creativecommons|\bcc[\s-]by|\bcc0|\bl?gpl|openrail|wtfpl"
 #: ASCII that is neither letter nor digit; everything else belongs to words.
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = rf"[^{_GAP}]+"
 
 
+def _licenses() -> list[list[str]]:
+    """Label, keyword, name and address of each license."""
+    return [[x.strip() for x in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+
+
+def any_rule() -> str:
+    """A pattern that every text has in which one of the rules finds something."""
+    names, urls = ("|".join(dict.fromkeys(x)) for x in list(zip(*_licenses()))[2:])
+    return rf"(?i)\b(?:{names})|spdx-license-identifier:|https?://(?:www\.)?(?:{urls})"
+
+
 def license_rules(spark: SparkSession) -> DataFrame:
     """(keyword, rule, label, priority, confidence, pattern) in order of priority."""
     rows = []
-    for line in LICENSES.strip().splitlines():
-        label, keyword, name, url = (x.strip() for x in line.split(" | "))
+    for label, keyword, name, url in _licenses():
         for form, priority, confidence, word, pattern in FORMS:
             rows.append({
                 "keyword": word or keyword, "rule": f"{label} {form}", "label": label, "priority": priority,
@@ -156,7 +167,7 @@ def _phrases(text: Column) -> list[Column]:
 def _detections(gated: DataFrame, rules: DataFrame) -> DataFrame:
     """(row, label, confidence) of the detections that no other suppresses."""
     keywords = [r[0] for r in rules.select("keyword").distinct().orderBy("keyword").collect()]
-    found = F.regexp_extract_all("text", F.lit(rf"(?i)\b(?:{'|'.join(sorted(keywords, reverse=True))})"), F.lit(0))
+    found = F.regexp_extract_all("text", F.lit(rf"(?i)http|spdx|\b(?:{'|'.join(sorted(keywords, reverse=True))})"), F.lit(0))
     by_word = gated.select("row", "text", F.explode(F.array_distinct(F.transform(found, lambda k: F.lower(k)))).alias("word"))
     # The rules are a constant of a few hundred rows.
     pairs = by_word.join(F.broadcast(rules), F.col("word") == F.col("keyword"))
@@ -190,7 +201,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     scanned = written(
         rows.select(
             "row", "doc_id", _count_words(F.col("text")).alias("n_words"), *_phrases(F.col("text")),
-            F.when(F.regexp_like("text", F.lit(GATE)), F.col("text")).alias("text"),
+            F.when(F.regexp_like("text", F.lit(any_rule())), F.col("text")).alias("text"),
         ),
         "license-texts",
     )

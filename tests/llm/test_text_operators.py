@@ -251,6 +251,89 @@ def test_licenses(spark):
     assert rows[0].score == 0 < rows[5].score <= 1
 
 
+#: Label, name and address of licenses as texts give them.
+LICENSE_EXAMPLES = """
+apache | Apache Software License | www.apache.org/licenses/LICENSE-2.0
+gpl | GNU General Public License | www.gnu.org/licenses/gpl-3.0
+gpl | GPL | opensource.org/licenses/GPL-3.0
+lgpl | GNU Lesser General Public License | www.gnu.org/licenses/lgpl-3.0
+lgpl | LGPL | opensource.org/licenses/LGPL-2.1
+agpl | GNU Affero General Public License | www.gnu.org/licenses/agpl-3.0
+agpl | AGPL | opensource.org/licenses/AGPL-3.0
+gfdl | GNU Free Documentation License | www.gnu.org/licenses/fdl-1.3
+mit | MIT License | opensource.org/licenses/MIT
+mit-0 | MIT No Attribution | opensource.org/licenses/MIT-0
+bsd-2-clause | Simplified BSD | opensource.org/licenses/BSD-2-Clause
+bsd-3-clause | 3-clause BSD | opensource.org/licenses/BSD-3-Clause
+bsd-4-clause | Original BSD | spdx.org/licenses/BSD-4-Clause
+bsd | BSD-style license | opensource.org/licenses/BSD
+mpl | Mozilla Public License | www.mozilla.org/MPL/2.0/
+epl | Eclipse Public License | www.eclipse.org/legal/epl-2.0
+edl | Eclipse Distribution License | www.eclipse.org/org/documents/edl-v10
+cddl | CDDL | opensource.org/licenses/CDDL-1.0
+cddl | Common Development and Distribution License | oracle.com/cddl
+cpl | Common Public License | opensource.org/licenses/CPL-1.0
+cpal | Common Public Attribution License | opensource.org/licenses/CPAL-1.0
+isc | ISC License | opensource.org/licenses/ISC
+zlib | zlib/libpng License | opensource.org/licenses/Zlib
+bsl | Boost Software License | www.boost.org/LICENSE_1_0.txt
+unlicense | The Unlicense | unlicense.org
+wtfpl | WTFPL | www.wtfpl.net
+artistic | Artistic License | opensource.org/licenses/Artistic-2.0
+python | Python Software Foundation License | docs.python.org/3/license.html
+php | PHP License | www.php.net/license/
+ruby | Ruby License | www.ruby-lang.org/en/about/license.txt
+postgresql | PostgreSQL Licence | www.postgresql.org/about/licence/
+openssl | OpenSSL License | www.openssl.org/source/license.html
+curl | curl license | curl.se/docs/copyright.html
+eupl | European Union Public Licence | joinup.ec.europa.eu/collection/eupl
+cecill | CeCILL-B | www.cecill.info
+ms-pl | Microsoft Public License | opensource.org/licenses/MS-PL
+ms-rl | Microsoft Reciprocal License | opensource.org/licenses/MS-RL
+ofl | SIL Open Font License | scripts.sil.org/OFL
+osl | Open Software License | opensource.org/licenses/OSL-3.0
+afl | Academic Free License | opensource.org/licenses/AFL-3.0
+ecl | Educational Community License | opensource.org/licenses/ECL-2.0
+ncsa | NCSA Open Source License | opensource.org/licenses/NCSA
+odbl | Open Database License | opendatacommons.org/licenses/odbl/
+odc-by | Open Data Commons Attribution License | opendatacommons.org/licenses/by/
+pddl | Public Domain Dedication and License | opendatacommons.org/licenses/pddl/
+ogl | Open Government Licence | www.nationalarchives.gov.uk/doc/open-government-licence/
+cdla-permissive | Community Data License Agreement - Permissive | cdla.dev/permissive-2-0
+cdla-sharing | Community Data License Agreement - Sharing | cdla.dev/sharing-1-0
+cc-by | CC BY | creativecommons.org/licenses/by/4.0
+cc-by-sa | CC BY-SA | creativecommons.org/licenses/by-sa/4.0
+cc-by-nd | CC BY-ND | creativecommons.org/licenses/by-nd/4.0
+cc-by-nc | CC BY-NC | creativecommons.org/licenses/by-nc/4.0
+cc-by-nc-sa | CC BY-NC-SA | creativecommons.org/licenses/by-nc-sa/4.0
+cc-by-nc-nd | CC BY-NC-ND | creativecommons.org/licenses/by-nc-nd/4.0
+cc0 | CC0 | creativecommons.org/publicdomain/zero/1.0
+cc-by | Creative Commons Attribution | creativecommons.org/licenses/by/4.0
+cc-by-sa | Creative Commons Attribution-ShareAlike | creativecommons.org/licenses/by-sa/3.0
+cc-by-nd | Creative Commons Attribution-NoDerivatives | creativecommons.org/licenses/by-nd/3.0
+cc-by-nc | Creative Commons Attribution-NonCommercial | creativecommons.org/licenses/by-nc/3.0
+public-domain | in the public domain | creativecommons.org/publicdomain/mark/1.0
+sspl | Server Side Public License | www.mongodb.com/licensing/server-side-public-license
+busl | Business Source License | mariadb.com/bsl11
+elastic | Elastic License | www.elastic.co/licensing/elastic-license
+openrail | CreativeML OpenRAIL-M | huggingface.co/spaces/bigscience/license
+llama-community | Llama 3 Community License | www.llama.com/llama3/license
+"""
+
+
+def test_every_license_rule_finds_its_example(spark):
+    examples = [line.split(" | ") for line in LICENSE_EXAMPLES.strip().splitlines()]
+    assert [e[0] for e in examples] == [line.split(" | ")[0].strip() for line in licenses.LICENSES.strip().splitlines()]
+    cases = [(label, text) for label, name, url in examples for text in (
+        f"Released under the {name}.", f"// SPDX-License-Identifier: {label.upper()}", f"see https://{url}", f"{name}.",
+    )]
+    cases += [("gpl-3", "GPLv3"), ("lgpl-2.1", "LGPLv2.1"), ("agpl-3.0", "AGPL 3.0"), ("cddl-1.0", "CDDL 1.0")]
+    rows = {r.doc_id: r for r in licenses.find_licenses(documents(spark, [*[t for _, t in cases], "id cc01234 gplv3x"])).collect()}
+    missed = [(*case, rows[i].labels) for i, case in enumerate(cases) if not any(re.fullmatch(rf"{case[0]}(-[0-9.]+)?", x) for x in rows[i].labels)]
+    assert missed == []
+    assert rows[len(cases)].labels == []
+
+
 def test_language(spark):
     english = "the house and the garden were quiet that morning while they walked through with their thoughts".split()
     german = "das haus und der garten waren still an diesem morgen während sie durch die straßen gingen und schwiegen".split()
