@@ -207,6 +207,14 @@ def test_fingerprints(spark):
     assert len(pairs) == 1 and pairs[0].similarity > 0.9
 
 
+def test_fingerprints_of_long_texts_differ():
+    draw = np.random.default_rng(11)
+    a, b = (draw.integers(0, 10**9, 100_000).astype(str) for _ in range(2))
+    prints = fingerprints.minhash(pa.array([" ".join(a), " ".join(b), " ".join([*a[:50_000], *b[:50_000]])]))
+    assert fingerprints.likeness(prints[:1], prints[1:2])[0] < 0.03
+    assert fingerprints.likeness(prints[:1], prints[2:])[0] == pytest.approx(1 / 3, abs=0.15)
+
+
 def test_mixing_follows_weights(spark):
     rows = [(i, "word " * 20, "en", ("big" if i % 10 else "small") if i else None, 100, "x", 1, None) for i in range(4000)]
     docs = spark.createDataFrame(rows, SCHEMA)
