@@ -5,6 +5,7 @@ the seeds of a bootstrap: the words before a seed make a pattern, the other
 tokens that stand after the same words are its instances, and patterns and
 instances score each other in turns. Patterns that mostly introduce personal
 data then reveal identifiers that no rule knows, such as customer numbers.
+These are seeds in their turn, of the patterns that they follow elsewhere.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tagweave.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "identifier"
+#: Letters and digits from which an identifier is known again after other words.
+SPECIFIC = 6
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -93,26 +96,36 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MARKS = "array<struct<pattern: string, value: string, start: int, end: int, seed: boolean>>"
 
 
-def _scores(marks: DataFrame, rounds: int, support: int) -> DataFrame:
-    """(pattern, trust) by turns of scoring patterns by instances and instances by patterns.
+def _learned(marks: DataFrame, rounds: int, support: int, least: float) -> tuple[DataFrame, DataFrame]:
+    """(pattern) that are trusted and (value) that are sure, by turns of scoring patterns by instances and instances by patterns.
 
     A pattern's trust is the mean score of its distinct instances, with one
     instance of score 0 added; it needs ``support`` distinct seeds. An
-    instance's score is the chance that not all its patterns are wrong.
+    instance's score is the chance that not all its patterns are wrong. After
+    a pattern with a trust of ``least`` it is sure and a seed of the next turn.
+    Values with fewer than ``SPECIFIC`` letters and digits may mean something
+    else elsewhere and are no seeds.
     """
     edges = marks.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
-    seeded = edges.where("seed").groupBy("pattern").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= support)
-    edges = written(edges.join(seeded.select("pattern"), "pattern"), "pattern-graph")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
+    enough = edges.groupBy("pattern").agg(F.count("*").alias("instances")).where(F.col("instances") >= support)
+    edges = written(edges.join(enough.select("pattern"), "pattern"), "pattern-graph")
+    specific = F.length(F.regexp_replace("value", "[^a-z0-9]", "")) >= SPECIFIC
+    scored = edges.withColumns({"score": F.col("seed").cast("double"), "sure": F.col("seed")})
     for _ in range(rounds):
-        trust = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        trust = written(trust, "pattern-trust")
+        trust = scored.groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count_if("sure").alias("seeds")
+        )
+        trust = written(trust.where(F.col("seeds") >= support).select("pattern", "trust"), "pattern-trust")
         doubt = F.sum(F.log1p(-F.least("trust", F.lit(0.999))))
-        instances = edges.join(trust, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("instance"))
-        scored = edges.join(instances, "value").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.col("instance"))
+        instances = edges.where("NOT seed").join(trust, "pattern").groupBy("value").agg(
+            (1 - F.exp(doubt)).alias("instance"), (specific & (F.max("trust") >= least)).alias("found")
+        )
+        instances = written(instances, "instances")
+        sure = F.col("seed") | F.coalesce("found", F.lit(False))
+        scored = edges.join(instances, "value", "left").select(
+            "pattern", "value", F.when(sure, 1.0).otherwise(F.coalesce("instance", F.lit(0.0))).alias("score"), sure.alias("sure")
         )
-    return trust
+    return trust.where(F.col("trust") >= least).select("pattern"), instances.where("found").select("value")
 
 
 def _scanned(docs: DataFrame, words: int) -> DataFrame:
@@ -139,10 +152,14 @@ def _scanned(docs: DataFrame, words: int) -> DataFrame:
 def _discovered(scanned: DataFrame, rounds: int, support: int, least: float) -> DataFrame:
     """(row, doc_id, text_key, found) for rows with identifiers that the bootstrap found."""
     marks = scanned.select("row", "doc_id", "text_key", F.inline("marks"))
-    trusted = written(_scores(marks, rounds, support).where(F.col("trust") >= least).select("pattern"), "trusted")
+    patterns, values = (written(x, "learned") for x in _learned(marks, rounds, support, least))
+    patterns, values = patterns.withColumnRenamed("pattern", "trusted"), values.withColumnRenamed("value", "sure")
     span = F.struct(F.lit(FOUND).alias("kind"), "start", "end")
     return (
-        marks.where("NOT seed").join(trusted, "pattern")
+        marks.where("NOT seed")
+        .join(patterns, F.col("pattern") == F.col("trusted"), "left")
+        .join(values, F.col("value") == F.col("sure"), "left")
+        .where("trusted IS NOT NULL OR sure IS NOT NULL")
         .groupBy("row", "doc_id", "text_key").agg(F.sort_array(F.collect_list(span)).alias("found"))
     )
 
@@ -156,6 +173,7 @@ def find_personal_data(
     those of the rules, by kind and start; ``spans`` has after them the
     identifiers found by the bootstrap. Patterns are ``words`` words on one
     line and count from ``support`` different seeds and a trust of ``least``.
+    What they reveal is found after any other words too.
     A null text counts as empty; an empty text has no spans; rows that repeat
     get a result each.
     """

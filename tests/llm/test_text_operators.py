@@ -110,6 +110,19 @@ def test_personal_data_learns_identifiers(spark):
     assert rows[13] == []
 
 
+def test_personal_data_learns_from_what_it_found(spark):
+    """All addresses and numbers are made up."""
+    seeds = [f"Reach member number user{i}@example.org today" for i in range(60)]
+    numbers = [f"KX-{77120 + i}-9" for i in range(9)]
+    texts = [
+        *seeds, *[f"Reach member number {n} today" for n in numbers[:8]], *[f"The customer no. {n} called" for n in numbers],
+        f"He wrote {numbers[0]} down", "The room has 120045 seats",
+    ]
+    rows = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    found = [texts[i][s.start : s.end] for i in range(60, len(texts)) for s in rows[i]]
+    assert found == [*numbers[:8], *numbers, numbers[0]]
+
+
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/a">Home</a></li>
 <li><a href="/b">More things</a></li></ul></nav><!-- <p>no</p> --><div class="ad">Buy this now, it is cheap.</div><article><h1>A &amp; B</h1>
 <p><b>Short.<br><p>One  two&nbsp;three <a href="x>y">four</a> five six seven eight nine ten.</p><div class="comments"><p>First!</p></div></article>
