@@ -4,7 +4,8 @@ A page is cut into blocks of text at its block-level tags. A small decision
 tree tells main text from menus, adverts and the like by the block's number
 of words and share of linked words, those of the blocks before and after it,
 and what the elements around it are called. The tree is trained on the
-labelled table below.
+labelled table below. An element that is called like a menu or a form but holds
+most of the page's words is a frame around them and does not count.
 """
 
 from __future__ import annotations
@@ -60,6 +61,10 @@ LABELLED = """
 14 0.00 33 0.00 40 0.00 0 0 1
 22 0.00 55 0.00 2 1.00 0 0 1
 4 0.00 61 0.00 58 0.00 0 0 1
+60 0.00 1 1.00 62 0.00 0 0 1
+45 0.00 2 1.00 7 0.00 0 0 1
+90 0.02 0 0.00 0 0.00 0 0 1
+38 0.00 3 1.00 1 1.00 0 0 1
 1 1.00 0 0.00 1 1.00 1 0 0
 1 1.00 1 1.00 1 1.00 1 0 0
 2 1.00 1 1.00 8 0.00 1 0 0
@@ -104,13 +109,22 @@ _OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option optgroup c
 _ASIDE_TAGS = frozenset("nav footer aside form head menu dialog".split())
 _MAIN_TAGS = frozenset("article main".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Classes that say what a layout has, not what an element is.
+_LAYOUT = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S+[_-]layout)(?!\S)", re.I)
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|"
+    r"(?<![^\s_-])(ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|"
     r"sidebar|side|aside|footer|header|masthead|comments?|comment-list|replies|disqus|cookies?|consent|gdpr|notice|notification|"
     r"alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|pagination|"
-    r"pager|tags|toolbar|search|complementary|contentinfo|dialog)(?:$|[\s_-])",
+    r"pager|tags|toolbar|search|complementary|contentinfo|dialog)(?![^\s_-])",
     re.I,
 )
+#: What may be called so and yet be a frame around the main text.
+_FRAMES = frozenset("form header sidebar side nav navbar navigation menu search toolbar widget login".split())
+#: What holds articles that are not the page's own.
+_APART = frozenset(
+    "aside nav footer menu dialog sidebar side comment comments comment-list replies disqus related recommended sponsored promo "
+    "widget".split()
+)
 
 
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
@@ -118,15 +132,26 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     blocks, rows = [], []
     parts: list[str] = []
     linked = 0
-    around: list[tuple[str, bool, bool]] = []
-    aside = main = link = False
+    #: Elements around the place: tag, the last one called aside or -1, in what is no frame, apart, in the main text.
+    outside = ("", -1, False, False, False)
+    around: list[tuple[str, int, bool, bool, bool]] = []
+    within = outside
+    #: For each element called aside the one around it, and its words without links.
+    parents: list[int] = []
+    held: list[int] = []
+    total = 0
+    link = False
 
     def close() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, total
         if text := " ".join("".join(parts).split()):
             count = text.count(" ") + 1
             blocks.append(text)
-            rows.append((count, min(1.0, linked / count), aside, main))
+            rows.append((count, min(1.0, linked / count), within[1], within[4]))
+            if not within[2]:
+                total += max(0, count - linked)
+                if within[1] >= 0:
+                    held[within[1]] += max(0, count - linked)
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -157,13 +182,30 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
                 del around[at_tag:]
         else:
             names = " ".join(x for m in _NAMED.findall(token[4] or "") for x in m if x)
-            within = around[-1] if around else ("", False, False)
-            named = tag in _ASIDE_TAGS or tag == "header" and not within[2] or tag not in ("html", "body", *_MAIN_TAGS) and bool(_ASIDE.search(names))
-            around.append((tag, within[1] or named, within[2] or tag in _MAIN_TAGS))
-        aside, main = around[-1][1:] if around else (False, False)
+            called = {x.lower() for x in _ASIDE.findall(_LAYOUT.sub("", names))} if tag not in ("html", "body") else set()
+            _, last, solid, apart, main = within
+            if main:
+                called.discard("header")
+            solid = solid or tag in _ASIDE_TAGS and tag != "form" or not called <= _FRAMES
+            apart = apart or tag in _APART or not _APART.isdisjoint(called)
+            if tag == "main" or tag == "article" and not apart:
+                last = -1
+            elif tag in _ASIDE_TAGS or tag == "header" and not main or called and tag not in _MAIN_TAGS:
+                parents.append(last)
+                held.append(0)
+                last = len(held) - 1
+            around.append((tag, last, solid, apart, main or tag in _MAIN_TAGS))
+        within = around[-1] if around else outside
     add(page[at:])
     close()
-    table = np.array(rows, float).reshape(-1, 4)
+    for i in range(len(held) - 1, -1, -1):
+        if parents[i] >= 0:
+            held[parents[i]] += held[i]
+    aside = []
+    for parent, count in zip(parents, held):
+        aside.append(2 * count <= total or parent >= 0 and aside[parent])
+    aside.append(False)  # for -1
+    table = np.array([(*row[:2], aside[row[2]], row[3]) for row in rows], float).reshape(-1, 4)
     beside = np.pad(table[:, :2], ((1, 1), (0, 0)))
     return blocks, np.hstack((table[:, :2], beside[:-2], beside[2:], table[:, 2:]))
 

@@ -139,6 +139,22 @@ def test_main_text(spark):
     assert texts[2] == texts[3] == texts[5] == ""
 
 
+def test_main_text_in_frames_that_are_called_aside():
+    def extracted(page):
+        blocks, features = main_text.text_blocks(page)
+        return [b for b, keep in zip(blocks, main_text.is_main(main_text.trained_tree(), features)) if keep]
+
+    text = " ".join(words(12, 60))
+    menu = '<div class="menu"><a href="/a">Home</a></div>'
+    article = f'<article><header class="entry-header"><h1>The title</h1></header><p>{text}</p></article>'
+    plain = f"<div><p>{text}</p><p>{text}</p></div>"
+    comments = f'<div class="comments"><article class="comment"><p>{text}</p><p>{text}</p></article></div>'
+    login = '<form><p>Your name and your password please</p></form>'
+    for opened, closed in (("<form>", "</form>"), ('<div class="layout has-sidebar">', "</div>"), ('<div id="page-header-search">', "</div>")):
+        assert extracted(f"<body>{opened}{menu}{article}{comments}{closed}</body>") == ["The title", text]
+        assert extracted(f"<body>{opened}{menu}{plain}{login}{comments}{closed}</body>") == [text, text]
+
+
 def test_near_copy_classes_are_those_of_all_pairs(spark):
     """Edits of edits: most texts are like their neighbours in the chain, few like a central one."""
     draw, text, texts = random.Random(5), words(50, 150), []
