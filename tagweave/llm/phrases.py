@@ -57,9 +57,11 @@ class Shard:
             out = mix(out, k) + self.hashes[k : k + count]
         return out, self.pieces[:count] == self.pieces[size - 1 : size - 1 + count]
 
-    def text(self, first: int, size: int) -> str:
-        words = zip(self.starts[first : first + size].tolist(), self.stops[first : first + size].tolist())
-        return b" ".join([self.data[a:b] for a, b in words]).lower().decode()
+    def texts(self, first: np.ndarray, size: int) -> list[str]:
+        """The ``size`` words from each of the places ``first`` on."""
+        places = first[:, None] + np.arange(size)
+        words = zip(self.starts[places].tolist(), self.stops[places].tolist())
+        return [b" ".join([self.data[i:j] for i, j in zip(a, b)]).lower().decode() for a, b in words]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -206,7 +208,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
             places = np.flatnonzero(whole)
             places = places[candidates[min(size, 3) - 1].passes(hashes[places])]
             _, first, times = np.unique(hashes[places], return_index=True, return_counts=True)
-            phrases += [shard.text(i, size) for i in places[first].tolist()]
+            phrases += shard.texts(places[first], size)
             language.append(shard.languages[places[first]])
             sizes_of.append(np.full(len(first), size, np.int32))
             times_of.append(times)
