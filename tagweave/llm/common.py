@@ -60,12 +60,15 @@ def marked(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
+    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, row_bytes: int = 8
 ) -> DataFrame:
-    """Apply ``work`` to Arrow batches, cut so that long texts don't add up in memory."""
+    """Apply ``work`` to Arrow batches, cut so that neither long texts nor results add up in memory.
+
+    ``row_bytes`` is what ``work`` needs for a row besides its texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces_of(batches):
+        for batch in pieces_of(batches, row_bytes):
             out = work(batch)
             if out is not None:
                 yield out
@@ -73,10 +76,10 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pieces_of(batches: Iterator[pa.RecordBatch], row_bytes: int = 8) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BATCH_BYTES``, or of one row."""
     for batch in batches:
-        sizes = np.full(batch.num_rows, 8, np.int64)
+        sizes = np.full(batch.num_rows, row_bytes, np.int64)
         for column in batch.columns:
             if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagweave.llm.common import map_batches, utf8, whole_text
 from tagweave.sources.tables import read_table
 
 UNKNOWN = "und"
+#: Letter groups whose scores are added up at once.
+SLICE = 1 << 20
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
@@ -63,14 +65,16 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _means(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Mean row of ``values`` in each stretch; zero for an empty one."""
+def _means(scores: np.ndarray, groups: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Mean row of ``scores`` over the groups in each stretch; zero for an empty one."""
     count = np.diff(ends)
-    out = np.zeros((len(count), values.shape[1]))
-    some = count > 0
-    if some.any():
-        out[some] = np.add.reduceat(values, ends[:-1][some], axis=0) / count[some, None]
-    return out
+    out = np.zeros((len(count), scores.shape[1]))
+    # In slices, so that a long text needs no row of scores for each of its groups at once.
+    for begin in range(0, len(groups), SLICE):
+        part = groups[begin : begin + SLICE]
+        some = np.flatnonzero((ends[1:] > begin) & (ends[:-1] < begin + len(part)) & (count > 0))
+        out[some] += np.add.reduceat(scores[part], np.maximum(ends[:-1][some] - begin, 0), axis=0)
+    return out / np.maximum(count, 1)[:, None]
 
 
 def fit_language_model(
@@ -96,14 +100,11 @@ def fit_language_model(
     pick = F.xxhash64("text")
     start = F.pmod(pick, F.greatest(F.length("text") - window, F.lit(1))).cast("int") + 1
     cut = labelled.select("lang", pick.alias("pick"), F.lower(F.substring("text", start, F.lit(window))).alias("text"))
-    languages = sorted(r[0] for r in cut.select("lang").distinct().collect())
+    first = Window.partitionBy("lang").orderBy("pick", "text")
+    rows = cut.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= sample_rows).orderBy("lang", "nth").collect()
+    languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None
-    rows = [
-        r
-        for name in languages
-        for r in cut.where(F.col("lang") == name).orderBy("pick", "text").limit(sample_rows).collect()
-    ]
     random = np.random.default_rng(7)
     rows = [rows[i] for i in random.permutation(len(rows))]
     target = np.array([languages.index(r["lang"]) for r in rows])
@@ -133,7 +134,7 @@ def fit_language_model(
     scores = embedding @ layer
 
     held = slice(train, None) if train < len(rows) else slice(None)
-    raw = _means(scores[groups], ends)[held] + bias
+    raw = _means(scores, groups, ends)[held] + bias
     truth = target[held]
 
     def loss(t: float) -> float:
@@ -165,7 +166,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, passed: tupl
         if shared is not None:
             languages, scores, bias, temperature, accept = shared
             groups, ends = letter_groups(texts, len(scores))
-            chance = _softmax((_means(scores[groups], ends) + bias) / temperature)
+            chance = _softmax((_means(scores, groups, ends) + bias) / temperature)
             best = chance.argmax(axis=1)
             names = np.where(letters, np.array(languages, object)[best], UNKNOWN)
             score = np.where(letters, chance.max(axis=1), 0.0)

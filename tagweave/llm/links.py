@@ -4,8 +4,8 @@ Texts are known by their ``text_key``, so copies take part once, whatever
 their number. Hot buckets, which hold thousands of similar texts, are not
 expanded into all pairs. Every text first meets the texts that are central in
 the bucket, which connects most that belong together. Texts of buckets that
-still hold several classes can then be split by longer bands, in which all
-pairs between classes are compared.
+still hold several classes can then be split by longer bands, in which they
+meet some texts of the other classes by turns.
 """
 
 from __future__ import annotations
@@ -92,34 +92,36 @@ def split_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(split, F.col("code") == F.col("split_code")).drop("split_code")
 
 
-def pairs_between_classes(
-    shared: DataFrame, roots: DataFrame, sketches: DataFrame | None = None, differing: int = 0
+def pairs_with_others(
+    shared: DataFrame, roots: DataFrame, sketches: DataFrame, differing: int, turn: int
 ) -> DataFrame:
-    """(a, b) text keys, a < b, that share a band and are not yet in one class.
+    """(a, b) text keys, a < b, of texts of different classes that share a band.
 
-    In each bucket the texts outside its largest class meet all others, in
-    blocks of about ``BLOCK_ROWS`` rows, so a large bucket is spread over
-    many tasks. With ``sketches`` (text_key, sketch), only pairs whose
-    sketches differ in at most ``differing`` bits come out of the join.
+    In each bucket with several classes, ``CENTRES`` texts that change with
+    every ``turn`` meet all texts of other classes, half of them chosen
+    among the texts outside the bucket's largest class. So pairs grow with
+    the texts and not with their square. Only pairs whose ``sketches``
+    (text_key, sketch) differ in at most ``differing`` bits come out.
     """
-    rows = written(split_buckets(shared, roots), "split-buckets")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    alike = F.col("root") != F.col("other_root")
-    if sketches is None:
-        rows = rows.withColumn("sketch", F.lit(None).cast("array<bigint>"))
-    else:
-        rows = rows.join(sketches.select("text_key", "sketch"), "text_key")
-        first = sketches.select(F.size("sketch")).first()
-        parts = [(F.get("sketch", F.lit(i)), F.get("other_sketch", F.lit(i))) for i in range(first[0] if first else 0)]
-        alike &= sum((F.bit_count(a.bitwiseXOR(b)) for a, b in parts), F.lit(0)) <= differing
-    every = rows.select(
-        "code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"),
-        F.col("text_key").alias("other"), F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
-    )
-    outside = rows.where("root != main_root").select(
-        "code", "text_key", "root", "sketch", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+    rows = split_buckets(shared, roots).join(sketches.select("text_key", "sketch"), "text_key")
+    rows = written(rows.select("code", "text_key", "root", "sketch", (F.col("root") == F.col("main_root")).alias("main")), "split-buckets")
+    draw = F.xxhash64(F.lit(turn), "text_key")
+    centres = rows.groupBy("code", "main", F.pmod(draw, F.lit(CENTRES // 2)).alias("slice")).agg(
+        F.min_by(F.struct("text_key", "root", "sketch"), F.struct(draw, "text_key")).alias("centre")
+    ).select("code", F.col("centre.text_key").alias("other"), F.col("centre.root").alias("other_root"), F.col("centre.sketch").alias("other_sketch"))
+    unlike = F.aggregate(
+        F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits
     )
-    return _pairs(outside.join(every, ["code", "block"]).where(alike).select("text_key", "other"))
+    near = (F.col("root") != F.col("other_root")) & (unlike <= differing)
+    return _pairs(rows.join(centres, "code").where(near).select("text_key", "other"))
+
+
+def pairs_in_buckets(shared: DataFrame) -> DataFrame:
+    """(a, b) text keys, a < b, of all texts that share a band, in blocks of about ``BLOCK_ROWS`` rows."""
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    every = shared.select("code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"), F.col("text_key").alias("other"))
+    each = shared.select("code", "text_key", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
+    return _pairs(each.join(every, ["code", "block"]).where("text_key < other").select("text_key", "other"))
 
 
 def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:

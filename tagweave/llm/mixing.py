@@ -9,6 +9,7 @@ neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -56,9 +57,9 @@ def _poisson_steps(rates: pd.Series) -> pd.DataFrame:
         if rate <= 0:
             rows.append((0, [2.0]))
             continue
-        counts = np.arange(int(rate + reach) + 1)
-        logs = counts * np.log(rate) - rate - np.cumsum(np.log(np.maximum(counts, 1)))
-        rows.append((least, np.cumsum(np.exp(logs))[least:].tolist()))
+        counts = np.arange(least, int(rate + reach) + 1)
+        logs = counts * np.log(rate) - rate - math.lgamma(least + 1) - np.cumsum(np.log(np.maximum(counts, 1))) + np.log(max(least, 1))
+        rows.append((least, np.cumsum(np.exp(logs)).tolist()))
     return pd.DataFrame(rows, columns=["least", "steps"])
 
 

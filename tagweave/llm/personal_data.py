@@ -54,7 +54,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
             free = domain.end()
         at = text.find("@", free)
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found[0].split(".")):
             spans.append((1, *found.span()))
     for found in _CARD.finditer(text):
         if found.end() - found.start() >= 16:
@@ -68,8 +68,9 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _before(text: str, start: int, words: int) -> str | None:
-    """The lower-case words before a place in its line, digits as 0; None if there are fewer."""
-    line = text[max(text.rfind("\n", 0, start) + 1, start - 80) : start]
+    """The lower-case words in the 80 characters before a place in its line, digits as 0; None if there are fewer."""
+    near = max(start - 80, 0)
+    line = text[max(text.rfind("\n", near, start) + 1, near) : start]
     last = [w for w in _SPACE.split(line.lower()) if w][-words:]
     return _DIGITS.sub("0", " ".join(last)) if len(last) == words else None
 

@@ -157,12 +157,11 @@ def _locally_frequent(docs: DataFrame, sizes: tuple[int, ...], part: int, known:
         out = [(languages, np.zeros(len(languages), np.int64), support - 1, np.zeros(len(languages), bool))]
         for size in sizes:
             hashes, whole = shard.phrases(size)
-            places = np.flatnonzero(whole & _inside(shard, size, part, known))
-            hashes, first, times = np.unique(hashes[places], return_index=True, return_counts=True)
-            language = shard.languages[places[first]]
-            needed = support[np.searchsorted(languages, language)]
-            on = times >= needed
-            out.append((language[on], hashes[on].view(np.int64), (times - needed + 1)[on], np.ones(on.sum(), bool)))
+            places = whole & _inside(shard, size, part, known)
+            for code, needed in zip(languages, support):
+                some, times = np.unique(hashes[places & (shard.languages[: len(places)] == code)], return_counts=True)
+                some, times = some[times >= needed], times[times >= needed]
+                out.append((np.full(len(some), code), some.view(np.int64), times - needed + 1, np.ones(len(some), bool)))
         language, hashes, excess, given = (np.concatenate(x) for x in zip(*out))
         columns = [pa.array(language), pa.array(hashes, mask=~given), pa.array(excess.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, names=["language", "hash", "excess"])
@@ -182,8 +181,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
     """
 
     def count_words(shard: Shard) -> pa.RecordBatch:
-        hashes, first, times = np.unique(shard.hashes, return_index=True, return_counts=True)
-        language = shard.languages[first]
+        languages = np.unique(shard.languages)
+        counts = [np.unique(shard.hashes[shard.languages == code], return_counts=True) for code in languages]
+        language = np.repeat(languages, [len(hashes) for hashes, _ in counts])
+        hashes, times = (np.concatenate(x) for x in zip(*counts))
         lang = pa.array([shard.names[code] for code in language.tolist()], pa.string())
         columns = [pa.array(language), lang, pa.array(hashes.view(np.int64)), pa.array(times)]
         return pa.RecordBatch.from_arrays(columns, names=["language", "lang", "hash", "times"])
