@@ -29,10 +29,10 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return picked.select("uid", "_r.updated_dt", *[F.col("_r." + c).alias(c) for c in cols])
 
 
-def _versions(store: TagStore) -> dict[int, bool]:
+def table_versions(store: TagStore, table: str) -> dict[int, bool]:
     """Numbers of the table's folders, and whether each is complete."""
     hadoop = store.spark._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(store.location(HISTORY_TABLE))
+    root = hadoop.Path(store.location(table))
     files = root.getFileSystem(store.spark._jsc.hadoopConfiguration())
     if not files.exists(root):
         return {}
@@ -42,7 +42,7 @@ def _versions(store: TagStore) -> dict[int, bool]:
 
 def merge_profile_days(store: TagStore, profiles: Mapping[str, DataFrame]) -> None:
     """Upsert the profiles of some days, given by day, in one pass."""
-    versions = _versions(store)
+    versions = table_versions(store, HISTORY_TABLE)
     parts = [
         profile.select("uid", F.lit(day).alias("updated_dt"), F.lit(1).alias("merge_no"), *[c for c in profile.columns if c != "uid"])
         for day, profile in profiles.items()
@@ -57,5 +57,5 @@ def merge_profile_days(store: TagStore, profiles: Mapping[str, DataFrame]) -> No
 
 def read_history(store: TagStore) -> DataFrame:
     """The table after the last complete merge."""
-    newest = max(number for number, complete in _versions(store).items() if complete)
+    newest = max(number for number, complete in table_versions(store, HISTORY_TABLE).items() if complete)
     return store.spark.read.parquet(f"{store.location(HISTORY_TABLE)}/{newest}")

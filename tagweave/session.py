@@ -67,3 +67,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that nothing after it computes it again."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
