@@ -9,6 +9,8 @@ other and compared word by word.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from tagweave.sources.tables import read_table
 #: Places of the words that count, in stretches of at most ten words.
 MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 5, 6, 7))
 
+#: Items with at most so many words are found by their parts instead, see ``_parts``.
+SHORT = 12
+
 #: Benchmark seeds that are sent to every executor, about 100 MB; more are joined by a shuffle.
 BROADCAST_SEEDS = 2_000_000
 #: Words of the items to compare with documents that are sent likewise, about 50 MB.
@@ -40,6 +45,18 @@ def _seeds(words: str, masks):
     return [of(n, m) for n, m in enumerate(masks)]
 
 
+def _parts(size: int, least: float) -> list[tuple[int, int]]:
+    """(start, length) of the parts of a short item: one more than words may be replaced, so that one is whole."""
+    count = size - math.ceil(size * least) + 1
+    cuts = [size * i // count for i in range(count + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
+def _run(words, start, length: int):
+    """The seed of ``length`` words in a row."""
+    return F.xxhash64(F.lit(-length), F.slice(words, start + 1, length))
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, least: float = 0.8, masks=MASKS
 ) -> DataFrame:
@@ -49,9 +66,11 @@ def find_benchmark_passages(
     fewer, lie in the document in their order, at least the share ``least``
     of them unchanged and none inserted or dropped. ``n_equal`` of the item's
     ``n_words`` words are the same; ``word`` is where in the document the
-    item would begin, from 0. Null texts count as empty. Items with fewer
-    than ten words are too short to tell and never found; items with equal
-    ids or texts are found alike, and documents that repeat once.
+    item would begin, from 0. Null texts count as empty, and items
+    without words are in no document. Items with equal ids or texts are found
+    alike, and documents that repeat once. Items of up to ``SHORT`` words are
+    always found; of longer ones a passage with as many replaced words as
+    allowed may rarely be missed, if every seed in it holds one.
     """
     items = benchmark.select("item_id", _words(whole_text()).alias("item_words")).distinct()
     items = written(items, "benchmark-words")
@@ -59,13 +78,20 @@ def find_benchmark_passages(
         F.transform(s, lambda x, i: F.struct(x.alias("seed"), i.alias("item_place")))
         for s in _seeds("item_words", masks)
     ])).alias("found")).select("item_id", F.inline("found"))
+    sizes = [r[0] for r in items.select(F.size("item_words")).distinct().collect() if 0 < r[0] <= SHORT]
+    for size in sizes:
+        parts = [F.struct(_run("item_words", F.lit(start), n).alias("seed"), F.lit(start).alias("item_place")) for start, n in _parts(size, least)]
+        item_seeds = item_seeds.unionByName(items.where(F.size("item_words") == size).select("item_id", F.inline(F.array(*parts))))
+    lengths = sorted({n for size in sizes for _, n in _parts(size, least)})
     seeds = written(item_seeds, "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
 
     keyed = docs.select("doc_id", text_key(whole_text()).alias("text_key"), whole_text().alias("text"))
     words = keyed.select("doc_id", "text_key", _words(F.col("text")).alias("words"))
-    by_mask = words.select("doc_id", "text_key", F.explode(F.array(*_seeds("words", masks))).alias("seeds"))
+    # Only lengths that short items need, so mostly none.
+    runs = lambda n: F.transform(F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n)), lambda i: _run("words", i, n))
+    by_mask = words.select("doc_id", "text_key", F.explode(F.array(*_seeds("words", masks), *map(runs, lengths))).alias("seeds"))
     places = by_mask.select("doc_id", "text_key", F.posexplode("seeds").alias("place", "doc_seed"))
     # The item's words run from ``begin`` in the document, which may be before its first word.
     begin = F.col("place") - F.col("item_place")

@@ -87,17 +87,34 @@ openrail | openrail | (?:creativeml\s+)?openrail(?:-m)? | huggingface\.co/spaces
 llama-community | llama | llama\s+[0-9.]*\s*community\s+licen[cs]e | llama\.com/[a-z0-9_]+/license
 """
 
-_VERSION = r"(?:[\s,(-]*(?:version|v\.?)?\s*([0-9]+(?:\.[0-9]+)?))?"
+#: Label, keyword and a sentence of licenses that are known by their text.
+TEXTS = """
+mit | permission | permission is hereby granted free of charge to any person obtaining a copy
+bsl | permission | permission is hereby granted free of charge to any person or organization obtaining a copy
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause | neither | neither the name of
+isc | permission | permission to use copy modify and distribute this software for any purpose with or without fee
+isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee
+apache | compliance | you may not use this file except in compliance with the license
+gpl | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license
+zlib | warranty | this software is provided as is without any express or implied warranty
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+"""
+
+_VERSION = r"(?:[\s,(-]*+(?:(?:version|v\.?)\s*+)?([0-9]+(?:\.[0-9]+)?))?"
 #: A name may run into its version, as in GPLv3, unless it ends in a digit itself.
 _NAME_END = r"(?:\b|(?<![0-9])(?=v?[0-9]+(?:\.[0-9]+)*\b))"
 _GRANT = (
     r"(?:licen[cs]ed|released|distributed|published|available|provided|redistribute[^.]{0,60}?)\s+under\s+"
     r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+|an?\s+)?"
 )
+#: What stands before a short name, as in "License: MIT" or "licensed under MIT or Apache-2.0".
+_FIELD = r"""(?:licen[cs]e["']?\s*[:=]\s*["']?|licen[cs]ed\s+under\s+(?:the\s+)?)(?:[a-z0-9.-]+\s+(?:or|and)\s+)?"""
 #: Form, priority, confidence, keyword (None: the license's) and pattern of each rule.
 FORMS = (
     ("notice", 3, 0.99, None, lambda label, name, url: rf"\b{_GRANT}{name}{_VERSION}"),
     ("header", 3, 0.99, "spdx", lambda label, name, url: rf"spdx-license-identifier:\s*{label}\b(?:-([0-9]+(?:\.[0-9]+)?))?(?!-[a-z])"),
+    ("field", 2, 0.9, None, lambda label, name, url: rf"\b{_FIELD}{label}\b(?:-([0-9]+(?:\.[0-9]+)?))?(?!-[a-z])"),
     ("address", 2, 0.95, "http", lambda label, name, url: rf"https?://(?:www\.)?{url}(?:license-)?[/-]?([0-9]+(?:\.[0-9]+)?)?"),
     ("name", 1, 0.8, None, lambda label, name, url: rf"\b{name}{_NAME_END}{_VERSION}"),
 )
@@ -121,10 +138,18 @@ def _licenses() -> list[list[str]]:
     return [[x.strip() for x in line.split(" | ")] for line in LICENSES.strip().splitlines()]
 
 
+def _texts() -> list[list[str]]:
+    """Label, keyword and pattern of the sentences; signs and line starts may stand between words."""
+    lines = [[x.strip() for x in line.split(" | ")] for line in TEXTS.strip().splitlines()]
+    return [[label, keyword, rf"\b{r'\W+'.join(text.split())}\b"] for label, keyword, text in lines]
+
+
 def any_rule() -> str:
     """A pattern that every text has in which one of the rules finds something."""
     names, urls = ("|".join(dict.fromkeys(x)) for x in list(zip(*_licenses()))[2:])
-    return rf"(?i)\b(?:{names})|spdx-license-identifier:|https?://(?:www\.)?(?:{urls})"
+    return rf"(?i)\b(?:{names})|spdx-license-identifier:|https?://(?:www\.)?(?:{urls})|\b{_FIELD}|" + "|".join(
+        text for _, _, text in _texts()
+    )
 
 
 def license_rules(spark: SparkSession) -> DataFrame:
@@ -136,6 +161,10 @@ def license_rules(spark: SparkSession) -> DataFrame:
                 "keyword": word or keyword, "rule": f"{label} {form}", "label": label, "priority": priority,
                 "confidence": confidence, "pattern": "(?i)" + pattern(label, name, url),
             })
+    for number, (label, keyword, text) in enumerate(_texts()):
+        rows.append({
+            "keyword": keyword, "rule": f"{label} text {number}", "label": label, "priority": 2, "confidence": 0.95, "pattern": f"(?i){text}()",
+        })
     rows.sort(key=lambda r: -r["priority"])
     schema = "array<struct<keyword: string, rule: string, label: string, priority: int, confidence: double, pattern: string>>"
     return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))

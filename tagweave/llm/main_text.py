@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ LABELLED = """
 """
 
 #: Elements whose content is never text of the page.
-_HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title"
+_HIDDEN = "script|style|noscript|template|svg|iframe|object|select|textarea|button|title|annotation"
 _TOKEN = re.compile(
     rf"<!--(?:.*?-->|.*)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^>]*)>""",
@@ -101,14 +102,15 @@ _TOKEN = re.compile(
 )
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot munder mover munderover".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are closed by the next of their kind or by their parent.
 _OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option optgroup colgroup".split())
 _ASIDE_TAGS = frozenset("nav footer aside form head menu dialog".split())
 _MAIN_TAGS = frozenset("article main".split())
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Classes that say what a layout has, not what an element is.
 _LAYOUT = re.compile(r"(?<!\S)(?:(?:has|with|without|no)[_-]\S+|\S+[_-]layout)(?!\S)", re.I)
 _ASIDE = re.compile(
@@ -162,6 +164,10 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
             if link:
                 linked += len(text.split())
 
+    # After the last ">" no tag can end, so none needs to be looked for.
+    end = page.rfind(">") + 1
+    page = page[:end] + page[end:].split("<!--")[0].replace("<", "&lt;")
+    opened: Counter[str] = Counter()
     at = 0
     for token in _TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -177,11 +183,17 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         if tag in _VOID or tag in _OPEN_ENDED:
             continue
         if token[2]:
-            at_tag = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == tag), None)
-            if at_tag is not None:
-                del around[at_tag:]
+            while opened[tag]:
+                closed = around.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         else:
-            names = " ".join(x for m in _NAMED.findall(token[4] or "") for x in m if x)
+            # The id of a section in the main text names its subject, unless it is just a word such as "comments".
+            names = " ".join(
+                value for kind, *values in _NAMED.findall(token[4] or "") for value in values
+                if value and not (within[4] and kind.lower() == "id" and not _ASIDE.fullmatch(value))
+            )
             called = {x.lower() for x in _ASIDE.findall(_LAYOUT.sub("", names))} if tag not in ("html", "body") else set()
             _, last, solid, apart, main = within
             if main:
@@ -194,6 +206,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
                 parents.append(last)
                 held.append(0)
                 last = len(held) - 1
+            opened[tag] += 1
             around.append((tag, last, solid, apart, main or tag in _MAIN_TAGS))
         within = around[-1] if around else outside
     add(page[at:])

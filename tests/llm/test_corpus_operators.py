@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tagweave.llm import packing, personal_data, phrases, search
+from tagweave.llm import contamination, licenses, main_text, packing, personal_data, phrases, search
 from tests.llm.test_text_operators import ODD, documents, words
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -135,3 +135,47 @@ def test_search_matches_brute_force(spark, monkeypatch):
 
 def test_address_with_thousands_of_zeros():
     assert personal_data.rule_spans("1.2.3." + "0" * 5000) == [(1, 0, 5006)]
+
+
+def test_short_benchmark_items_match_brute_force(spark):
+    text = words(5, 60)
+    items = [(n, " ".join(text[n : 2 * n])) for n in range(1, 13)] + [(13, "?"), (14, None)]
+    changed = lambda n, places: [f"new{i}" if i in places else w for i, w in enumerate(text[n : 2 * n])]
+    texts = [" ".join(["start", *changed(n, places), "end"]) for n in range(1, 13) for k in range(3) for places in itertools.combinations(range(n), k)]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_benchmark_passages(docs, benchmark).collect()}
+    want = set()
+    for i, own in enumerate(t.split() for t in texts):
+        for n, item in ((n, t.split()) for n, t in items[:12]):
+            # Words of the item may lie before or after the document; they count as changed.
+            padded = [None] * n + own + [None] * n
+            if any(sum(a == b for a, b in zip(padded[at:], item)) >= math.ceil(n * 0.8) for at in range(n + len(own))):
+                want.add((i, n))
+    assert found == want
+
+
+def test_licenses_are_known_by_text_and_short_forms(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person\n * obtaining a copy of": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is": "isc",
+        "License: MIT": "mit", 'license = "Apache-2.0"': "apache-2.0",
+        "Dual-licensed under MIT or Apache-2.0": "apache-2.0", "a permission slip": None,
+    }
+    rows = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, list(texts))).collect()}
+    for i, label in enumerate(texts.values()):
+        assert label in rows[i] if label else rows[i] == [], rows[i]
+    spaces = "MIT License" + " " * 200_000
+    assert licenses.find_licenses(documents(spark, [spaces])).first().labels == ["mit"]
+
+
+def test_sections_and_formulas_of_an_article_stay(spark):
+    page = """<body><div class="menu">Home</div><article><h1>Title</h1><section id="side-effects"><p>Some people feel tired
+    after the second dose, which passes by the next day.</p></section><section id="related-work"><p>Earlier work found that
+    <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of the cases in question.</p></section>
+    <div id="comments"><p>I do not agree with any of this at all, sorry.</p></div></article></body>"""
+    pages = spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")
+    text = main_text.extract_main_text(pages).first().text
+    assert "second dose" in text and "x=2" in text and "agree" not in text and "Home" not in text
+    assert main_text.text_blocks("a<b " * 50_000)[0] == [" ".join(["a<b"] * 50_000)]
+    assert main_text.text_blocks("<div>" * 20_000 + "x" + "</section>" * 20_000)[0] == ["x"]
