@@ -197,7 +197,7 @@ def tag_resolution(catalog: Catalog) -> DataFrame:
         )
         .when(~is_identifier(F.col("tag_code")), F.lit("bad_code"))
         .when(
-            F.col("task_sql").isNull() | (F.trim(F.col("task_sql")) == F.lit("")),
+            F.col("task_sql").isNull() | ~F.col("task_sql").rlike(r"\S"),
             F.lit("no_query"),
         )
     )

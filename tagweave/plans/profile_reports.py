@@ -196,7 +196,8 @@ def date_tag_range_audience(
 
 
 def profile_coverage(spark: SparkSession, base_dir: str, dt: str = DEFAULT_DT) -> DataFrame:
-    """Per enabled tag: profile users with a real value, the share, distinct values."""
+    """Per enabled tag: profile users with a real value, the share, distinct values; all 0 on a day without users."""
+    codes = spark.createDataFrame([(c,) for c in profile_codes(load_catalog(spark, base_dir))], "tag_code string")
     long_rows = day_long_profile(spark, base_dir, dt)
     filled = F.when(F.col("tag_value").isNotNull() & (F.col("tag_value") != F.lit("")), F.col("tag_value"))
     per_tag = long_rows.groupBy("tag_code").agg(
@@ -204,7 +205,7 @@ def profile_coverage(spark: SparkSession, base_dir: str, dt: str = DEFAULT_DT) -
         F.count(F.lit(1)).cast("bigint").alias("profile_users"),
         F.countDistinct(filled).cast("bigint").alias("distinct_values"),
     )
-    return per_tag.select(
+    return codes.join(per_tag, "tag_code", "left").na.fill(0).select(
         "tag_code",
         "filled",
         "profile_users",
