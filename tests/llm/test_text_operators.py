@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagweave.llm import contamination, fingerprints, language, licenses, links, main_text, mixing, near_copies
 from tagweave.llm import personal_data, repeats, secrets
+from tagweave.operators import components
 
 #: Extra columns have names that the operators use themselves.
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, text_key string, row int, spans string"
@@ -213,7 +214,7 @@ def test_near_copies(spark):
 
 def test_connected_chain_and_star(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)]
-    found = links.connected(spark.createDataFrame(pairs, "a int, b int")).collect()
+    found = components.connected(spark.createDataFrame(pairs, "a int, b int")).collect()
     roots = {r.node: r.root for r in found}
     assert len(found) == len(roots) == 91
     assert all(roots[i] == (0 if i < 100 else 100) for i in roots)
