@@ -125,3 +125,8 @@ def uid_problem(uid: Column) -> Column:
 def is_identifier(code: Column) -> Column:
     """Tag codes must be letters, digits and underscores to name a table."""
     return F.coalesce(code.rlike("\\A[A-Za-z0-9_]+\\z"), F.lit(False))
+
+
+def plain_uid(uid: Column) -> Column:
+    """A stored uid without the spaces around it and the leading zeros that it may have."""
+    return F.regexp_replace(F.trim(uid), "^0+(?=.)", "")

@@ -14,6 +14,7 @@ from tagweave.plans.profile_reports import profile_codes
 from tagweave.session import scratch_dir
 from tagweave.sources.catalog import load_catalog
 from tagweave.sources.tables import TAG_ROWS, read_table, table_path
+from tagweave.streaming import carts
 from tagweave.streaming import log_streams as ls
 
 LOG = "behavior_log"
@@ -104,3 +105,20 @@ SELECT u.uid,
 FROM (SELECT DISTINCT uid FROM r) u LEFT JOIN cell c ON c.uid = u.uid
 GROUP BY u.uid
 """
+
+
+def stream_abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart additions without an order within a day, after streaming the whole log and all orders."""
+    root = scratch_dir(spark, "stream")
+    log, orders = (table_stream(spark, base_dir, name)[0] for name in (LOG, "trade_orders"))
+    carts.match_carts(log, orders, f"{root}/carts", f"{root}/_ck/carts").awaitTermination()
+    return carts.read_abandoned(spark, f"{root}/carts")
+
+
+STREAM_ABANDONED_CARTS_SQL = """
+SELECT DISTINCT log_id, user_id, ts FROM behavior_log b
+WHERE action = 'cart_add' AND user_id IS NOT NULL AND ts <= (SELECT max(ts) FROM behavior_log) - INTERVAL 24 HOURS
+    AND NOT EXISTS (
+        FROM trade_orders o WHERE o.user_id = b.user_id AND o.create_time BETWEEN b.ts AND b.ts + INTERVAL 24 HOURS
+    )
+"""

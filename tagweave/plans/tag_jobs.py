@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -24,6 +25,7 @@ from tagweave.functions.values import (
     CatalogError,
     index_table_of,
     missing_as_default,
+    plain_uid,
     typed_value_strict,
     uid_is_valid,
     value_type_of,
@@ -62,6 +64,25 @@ def tag_day_text(spark: SparkSession, tag: TagDef, rules: list[Rule], dt: str) -
     )
 
 
+ERASED = "erased_users"
+
+
+def add_erased_users(store: TagStore, ids: Sequence[int]) -> None:
+    """Put users on the store's list of those that no tag day may hold again."""
+    rows = store.spark.createDataFrame([(i,) for i in ids], "user_id bigint")
+    rows.coalesce(1).write.mode("append").parquet(store.location(ERASED))
+
+
+def without_erased_users(store: TagStore, rows: DataFrame) -> DataFrame:
+    """Rows whose ``uid``, without spaces around it and leading zeros, is on no erasure list of the store."""
+    folder = store.spark._jvm.org.apache.hadoop.fs.Path(store.location(ERASED))
+    if not folder.getFileSystem(store.spark._jsc.hadoopConfiguration()).exists(folder):
+        return rows
+    listed = store.spark.read.schema("user_id bigint").parquet(store.location(ERASED))
+    keys = listed.select(F.col("user_id").cast("string").alias("erased_key"))
+    return rows.join(keys, plain_uid(F.col("uid")) == F.col("erased_key"), "left_anti")
+
+
 def store_tag_day(
     spark: SparkSession, store: TagStore, tag: TagDef, rules: list[Rule], dt: str
 ) -> str:
@@ -69,7 +90,7 @@ def store_tag_day(
     rows = tag_day_values(spark, tag, rules, dt)
     checked_identifier(tag.table_name)
     table = store.ensure_tag_table(tag)
-    store.replace_day(table, rows, dt)
+    store.replace_day(table, without_erased_users(store, rows), dt)
     return table
 
 
