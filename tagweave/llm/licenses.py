@@ -147,9 +147,9 @@ def _texts() -> list[list[str]]:
 def any_rule() -> str:
     """A pattern that every text has in which one of the rules finds something."""
     names, urls = ("|".join(dict.fromkeys(x)) for x in list(zip(*_licenses()))[2:])
-    return rf"(?i)\b(?:{names})|spdx-license-identifier:|https?://(?:www\.)?(?:{urls})|\b{_FIELD}|" + "|".join(
-        text for _, _, text in _texts()
-    )
+    # One group, so that all of these are tried at the start of words only.
+    starts = "|".join([names, _FIELD, *(text for _, _, text in _texts())])
+    return rf"(?i)\b(?:{starts})|spdx-license-identifier:|https?://(?:www\.)?(?:{urls})"
 
 
 def license_rules(spark: SparkSession) -> DataFrame:
