@@ -10,19 +10,40 @@ meet some texts of the other classes by turns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagweave.llm.common import map_batches, mix, shingles, text_key, whole_text, written
+from tagweave.operators.components import connected
 
 #: Central texts that every text of a large bucket is compared with first.
 CENTRES = 8
 #: Texts in a bucket of which all pairs are compared at once.
 SMALL = 4
-#: Rows of a bucket that one task compares others with.
-BLOCK_ROWS = 5000
+
+
+def sketch_bits(signature: np.ndarray) -> np.ndarray:
+    """One bit of each component, in 64-bit integers: int64 array (texts, components / 64, rounded up).
+
+    Components that agree have equal bits, and half of those that do not.
+    """
+    bits = (mix(np.ascontiguousarray(signature).view(np.uint64), 7) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.int64)
+
+
+def differing_bits(size: int, least: float) -> int:
+    """Bits in which sketches of ``size`` components differ at most if texts are ``least`` alike, but for 3 in 100,000."""
+    chance = (1 - least) / 2
+    return int(size * chance + 4 * (size * chance * (1 - chance)) ** 0.5)
+
+
+def code_lists(values: np.ndarray) -> pa.ListArray:
+    """One list for each row of an array."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel()))
 
 
 def shared_bands(signed: DataFrame) -> DataFrame:
@@ -116,14 +137,6 @@ def pairs_with_others(
     return _pairs(rows.join(centres, "code").where(near).select("text_key", "other"))
 
 
-def pairs_in_buckets(shared: DataFrame) -> DataFrame:
-    """(a, b) text keys, a < b, of all texts that share a band, in blocks of about ``BLOCK_ROWS`` rows."""
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    every = shared.select("code", F.pmod(F.xxhash64("text_key"), blocks).alias("block"), F.col("text_key").alias("other"))
-    each = shared.select("code", "text_key", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
-    return _pairs(each.join(every, ["code", "block"]).where("text_key < other").select("text_key", "other"))
-
-
 def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
     """Similarity of the shingle multisets of a[i] and b[i]; 0 if neither has words."""
     sides = []
@@ -168,3 +181,63 @@ def verified_links(texts: DataFrame, pairs: DataFrame, words: int, least: float)
         return out.filter(pa.array(alike >= least))
 
     return map_batches(both, compare, "a binary, b binary, similarity double")
+
+
+def linked_classes(
+    docs: DataFrame, texts: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], differing: int, words: int, least: float
+) -> DataFrame:
+    """(node, root) of the texts that are linked with others; a class has one root.
+
+    ``texts`` has one row per text: text_key, bands and the doc_id of one of
+    its documents. In large buckets texts are first compared with central
+    ones. Where a bucket still holds several classes, its texts get longer
+    bands. In the buckets of these, texts are compared with a few others of
+    further classes, by turns with new ones, until a turn links no classes.
+    Pairs whose sketches differ in more than ``differing`` bits are left out.
+    """
+    shared = shared_bands(texts)
+    compared = written(central_pairs(shared), "central-pairs")
+    roots = connected(verified_links(paired_texts(docs, texts, compared), compared, words, least))
+    unsettled = split_buckets(shared.where(F.col("size") > SMALL), roots).select("text_key").distinct()
+    unsettled = chosen_texts(docs, texts, unsettled)
+    signed = written(sign_longer(unsettled.select(F.col("key").alias("doc_id"), "text")), "long-signatures")
+    shared, turn = shared_bands(signed), 0
+    while True:
+        between = pairs_with_others(shared, roots, signed, differing, turn).join(compared, ["a", "b"], "left_anti")
+        found = written(verified_links(unsettled, written(between, "pairs-between-classes"), words, least), "links")
+        if found.isEmpty():
+            return roots
+        known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots, turn = connected(known.unionByName(found.select("a", "b"))), turn + 1
+
+
+def text_classes(
+    docs: DataFrame, signed: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], differing: int, words: int, least: float
+) -> DataFrame:
+    """(doc_id, text_key, class_id, class_key) for every row of ``signed``.
+
+    ``signed`` has the doc_id, text_key and bands of all documents; bands are
+    null for texts without words, which are classes of their own.
+    ``sign_longer`` gives texts (doc_id, text) longer bands and a sketch.
+    """
+    signed = written(signed, "signatures")
+    texts = signed.where("bands IS NOT NULL").groupBy("text_key").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")
+    )
+    texts = written(texts, "texts")
+    owners = texts.select("text_key", "doc_id")
+    members = linked_classes(docs, texts, sign_longer, differing, words, least).join(owners, F.col("node") == F.col("text_key")).select(
+        "node", "root", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("member")
+    )
+    firsts = members.groupBy(F.col("root").alias("of")).agg(F.min("member").alias("first"))
+    linked = members.join(firsts, F.col("root") == F.col("of")).select("node", "first")
+    classes = owners.join(linked, F.col("text_key") == F.col("node"), "left").select(
+        F.col("text_key").alias("key"),
+        F.coalesce("first.doc_id", "doc_id").alias("class_id"),
+        F.coalesce("first.node", "text_key").alias("class_key"),
+    )
+    return signed.join(classes, F.col("text_key") == F.col("key"), "left").select(
+        "doc_id", "text_key",
+        F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "class_key",
+    )

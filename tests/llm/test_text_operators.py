@@ -233,8 +233,34 @@ def test_fingerprints(spark):
     assert 0.15 < rows[5].near_edited < 0.75 and rows[7].near_next < 0.1 and rows[2].near_next == 1
     only = fingerprints.fingerprint_with_edits(documents(spark, ["a b c"])).collect()
     assert only[0].near_next == 1
-    pairs = fingerprints.similar_texts(documents(spark, [*texts, texts[5] + " more"])).collect()
-    assert len(pairs) == 1 and pairs[0].similarity > 0.9
+
+
+@pytest.mark.parametrize("find", [fingerprints.similar_texts, near_copies.near_copy_classes], ids=["minhash", "bagminhash"])
+def test_classes_of_many_edited_copies_match_all_pairs(spark, find):
+    draw, texts = random.Random(3), []
+    for seed, copies in ((20, 120), (21, 40), (22, 2), (23, 1)):
+        base = words(seed, 200)
+        for _ in range(copies):
+            text = list(base)
+            for at in draw.sample(range(200), draw.randrange(9)):
+                text[at] = f"edit{draw.randrange(10**6)}"
+            texts.append(" ".join(text))
+    # Texts that share most words with a large group, but too few shingles.
+    texts += [" ".join(words(20, 200)[:100] + words(seed, 100)) for seed in range(30, 60)]
+    texts += [texts[0], None, "", "one", "one"]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} if t and t.split() else set() for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.class_id for r in find(docs).collect()}
+    assert len(found) == len(texts)
+    same = [(i, j) for i in found for j in range(i) if root[i] == root[j]]
+    assert all(root[i] == root[found[i]] for i in found)
+    assert sum(found[i] == found[j] for i, j in same) >= 0.97 * len(same)
 
 
 def test_fingerprints_of_long_texts_differ():
