@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.functions.values import uid_problem
 from tagweave.operators.bitmap_index import (
     decode_members,
     index_size,
@@ -91,6 +92,30 @@ def bitmap_day_replace(
     return bitmap_day_summary(store)
 
 
+CHECKED_ROWS = "checked_tag_rows"
+
+
+def store_checked_rows(store: TagStore, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store tag rows in two parts, by whether their uid is a usable integer; (valid rows, quarantine).
+
+    Both are written in one pass, side by side. Rows of the quarantine have the ``reason``.
+    """
+    checked = rows.withColumn("reason", uid_problem(F.col("uid")))
+    checked = checked.withColumn("part", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+    folder = store.location(CHECKED_ROWS)
+    checked.write.mode("overwrite").partitionBy("part").parquet(folder)
+    stored = store.spark.read.schema(checked.schema).parquet(folder)
+    return stored.where("part = 'valid'").drop("reason", "part"), stored.where("part = 'quarantine'").drop("part")
+
+
+def uid_quarantine(spark: SparkSession, base_dir: str, store: TagStore | None = None) -> DataFrame:
+    """Set rows with unusable uids aside and index all others; the quarantine, copies as often as stored."""
+    store = store or scratch_store(spark, "checked")
+    valid, quarantine = store_checked_rows(store, read_tag_rows(spark, base_dir))
+    for day in [r["dt"] for r in valid.select("dt").distinct().orderBy("dt").collect()]:
+        write_bitmap_day(store, valid.where(F.col("dt") == F.lit(day)), day)
+    return quarantine.select("row_id", "tag_code", "dt", "uid", "reason")
+
 
 # -- reference SQL ------------------------------------------------------------------
 # DuckDB statements stating what the bitmap reports return on 2026-02-28:
@@ -137,3 +162,14 @@ b AS (SELECT dt, tag_code, tag_value, user_id >> 15 AS bucket, count(DISTINCT us
       FROM v GROUP BY 1, 2, 3, 4)
 SELECT dt, count(*)::BIGINT AS rows, sum(m)::BIGINT AS members FROM b GROUP BY dt
 """
+
+UID_QUARANTINE_SQL = """
+SELECT row_id, tag_code, dt, uid,
+  CASE WHEN uid = '' THEN 'empty'
+       WHEN starts_with(uid, '-') OR starts_with(uid, '+') THEN 'sign'
+       WHEN regexp_matches(uid, '\\s') THEN 'space'
+       WHEN regexp_full_match(uid, '[0-9]+') THEN 'range'
+       ELSE 'not_a_number' END AS reason
+FROM tag_rows
+WHERE NOT (regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL)
+"""

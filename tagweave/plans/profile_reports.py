@@ -22,7 +22,6 @@ from tagweave.functions.values import (
     typed_value_strict,
     uid_as_long_strict,
     uid_is_valid,
-    uid_problem,
 )
 from tagweave.operators.catalog_ops import enabled_tag_columns, profile_tags
 from tagweave.operators.profile import (
@@ -349,19 +348,6 @@ def uid_validate_integer(spark: SparkSession, base_dir: str, dt: str = DEFAULT_D
     return uids.select("uid", uid_as_long_strict(F.col("uid")).alias("user_id"))
 
 
-def uid_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored rows whose uid is unusable, with the reason; copies appear as stored."""
-    rows = read_tag_rows(spark, base_dir)
-    return rows.select(
-        "row_id", "tag_code", "dt", "uid", uid_problem(F.col("uid")).alias("reason")
-    ).where(F.col("reason").isNotNull())
-
-
-def usable_uid_rows(rows: DataFrame) -> DataFrame:
-    """Stored rows whose uid is a valid integer; they go on to indexing unchanged."""
-    return rows.where(uid_is_valid(F.col("uid")))
-
-
 def empty_tags_for_day(spark: SparkSession, base_dir: str, dt: str = DEFAULT_DT) -> DataFrame:
     """Enabled tags with no rows on ``dt`` ('no_rows') or only NULL values ('all_null')."""
     catalog = load_catalog(spark, base_dir)
@@ -644,17 +630,6 @@ UID_VALIDATE_INTEGER_SQL = f"""
 SELECT DISTINCT uid, CAST(uid AS BIGINT) AS user_id FROM tag_rows WHERE dt = '{DEFAULT_DT}'
 """
 
-UID_QUARANTINE_SQL = """
-SELECT row_id, tag_code, dt, uid,
-  CASE WHEN uid = '' THEN 'empty'
-       WHEN starts_with(uid, '-') OR starts_with(uid, '+') THEN 'sign'
-       WHEN regexp_matches(uid, '\\s') THEN 'space'
-       WHEN regexp_full_match(uid, '[0-9]+') THEN 'range'
-       ELSE 'not_a_number' END AS reason
-FROM tag_rows
-WHERE NOT (regexp_full_match(uid, '[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL)
-"""
-
 _ENABLED_CODES_SQL = """
   SELECT lower(tag_code) AS tag_code FROM tag_info
   WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')

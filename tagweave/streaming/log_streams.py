@@ -8,8 +8,9 @@ restarts where it stopped and counts nothing twice:
   de-duplicated and anti-joined with the days it touches in the target, so
   the target itself is the state and a replayed batch adds nothing;
 * aggregates (daily page views, last active date, the profile) keep their
-  running values in Spark's state store and append each batch's changed
-  rows with the batch id; readers take each key's newest version.
+  running values in Spark's state store, and every batch merges its changed
+  rows into the target, which has one row per key. Only the touched days or
+  buckets of the target are written again.
 
 No watermark drops rows: late rows count toward their arrival day whenever
 they come, so aggregate state grows with the number of keys. On a cluster
@@ -20,14 +21,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagweave.session import utc_session
 
-BATCH_COL = "batch_id"
+#: Parts of a target without days; a target keeps the number it began with.
+BUCKETS = 64
+
+
+def bucket_of(uid: Column) -> Column:
+    return F.pmod(F.hash(uid), F.lit(BUCKETS)).alias("bucket")
 
 
 def file_stream(
@@ -61,13 +67,6 @@ def ensure_folder(spark: SparkSession, path: str, schema: T.StructType, partitio
     writer.parquet(path)
 
 
-def latest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the greatest batch id (replays write identical rows)."""
-    values = [c for c in rows.columns if c not in (*keys, BATCH_COL)]
-    picked = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COL, *values)).alias("_v"))
-    return picked.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
-
-
 # -- clean log: exactly one row per log_id ------------------------------------------
 
 
@@ -81,8 +80,9 @@ def deduplicate_log(
 ) -> StreamingQuery:
     """Deliver each ``log_id`` once into a ``dt``-partitioned clean table.
 
-    Copies of a log row are identical, so they share an arrival day; each
-    batch is checked only against the days it touches.
+    Copies of a log row are identical, so they share an arrival day and an
+    event time; each batch is checked only against rows of its own days and
+    span of times.
     """
     ensure_folder(spark, target, schema, "dt")
 
@@ -92,9 +92,10 @@ def deduplicate_log(
             days = [r["dt"] for r in batch.select("dt").distinct().collect()]
             if not days:
                 return
+            first, last = batch.agg(F.min("ts"), F.max("ts")).first()
             seen = (
                 spark.read.schema(schema).parquet(target)
-                .where(F.col("dt").isin(days))
+                .where(F.col("dt").isin(days) & (F.col("ts").isNull() | F.col("ts").between(first, last)))
                 .select("log_id", "dt")
             )
             fresh = batch.join(seen, ["log_id", "dt"], "left_anti")
@@ -105,20 +106,56 @@ def deduplicate_log(
     return _run(log.writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
-# -- versioned aggregates -------------------------------------------------------------
+# -- merged aggregates ----------------------------------------------------------------
+
+
+def _holds_batch(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether the folder was written completely, for this batch."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return False
+    return not spark.read.parquet(folder).where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def _among(column: str, values: Sequence) -> Column:
+    """Whether the column has one of the values, which may include NULL."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
 
+def _merge_into(spark: SparkSession, target: str, schema: T.StructType, key: str, part: str):
+    """A batch writer that replaces the rows of the batch's keys in ``target``, partitioned by ``part``.
+
+    The new content of the touched parts is first written beside the target.
+    A batch that stopped while it replaced them takes it from there.
+    """
+    ensure_folder(spark, target, schema, part)
+    changed, merged = f"{target}_changed", f"{target}_merged"
 
-def _append_versions(target: str, partition: str | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        writer = out.write.mode("append")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(target)
+        if not _holds_batch(spark, merged, batch_id):
+            batch.write.mode("overwrite").parquet(changed)
+            fresh = spark.read.schema(schema).parquet(changed)
+            parts = [r[part] for r in fresh.select(part).distinct().collect()]
+            if not parts:
+                return
+            new = fresh.select(F.col(key).alias("new_key"), F.col(part).alias("new_part"))
+            same = F.col(key).eqNullSafe(F.col("new_key")) & F.col(part).eqNullSafe(F.col("new_part"))
+            stored = spark.read.schema(schema).parquet(target).where(_among(part, parts))
+            rows = stored.join(new, same, "left_anti").unionByName(fresh)
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(merged)
+        rows = spark.read.parquet(merged).drop("batch_id").hint("rebalance", part)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
 
     return write_batch
 
 
+def _run_merged(spark: SparkSession, rows: DataFrame, target: str, part: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Keep the changing aggregates ``rows``, one per uid and ``part``, in ``target``."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(_merge_into(spark, target, rows.schema, "uid", part))
+    return _run(writer, checkpoint, once)
+
+
 def day_page_views(
     log: DataFrame, target: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
@@ -128,13 +165,11 @@ def day_page_views(
         .groupBy("dt", F.col("user_id").cast("string").alias("uid"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("views"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_append_versions(target, "dt"))
-    return _run(writer, checkpoint, once)
+    return _run_merged(log.sparkSession, counts, target, "dt", checkpoint, once)
 
 
 def read_day_page_views(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.schema("uid string, views bigint, batch_id bigint, dt string").parquet(target)
-    return latest_versions(rows, ["dt", "uid"]).select("dt", "uid", "views")
+    return spark.read.schema("uid string, views bigint, dt string").parquet(target).select("dt", "uid", "views")
 
 
 def last_active(
@@ -148,19 +183,17 @@ def last_active(
     with utc_session(spark):
         per_user = (
             clean_log.where(F.col("user_id").isNotNull())
-            .groupBy(F.col("user_id").cast("string").alias("uid"))
+            .groupBy(F.col("user_id").cast("string").alias("uid"), bucket_of(F.col("user_id").cast("string")))
             .agg(
                 F.date_format(F.max(F.to_date("ts")), "yyyy-MM-dd").alias("last_date"),
                 F.count(F.lit(1)).cast("bigint").alias("events"),
             )
         )
-    writer = per_user.writeStream.outputMode("update").foreachBatch(_append_versions(target, None))
-    return _run(writer, checkpoint, once)
+    return _run_merged(spark, per_user, target, "bucket", checkpoint, once)
 
 
 def read_last_active(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.schema("uid string, last_date string, events bigint, batch_id bigint").parquet(target)
-    return latest_versions(rows, ["uid"])
+    return spark.read.parquet(target).select("uid", "last_date", "events")
 
 
 def profile_upserts(
@@ -176,12 +209,9 @@ def profile_upserts(
         F.max(F.when(F.col("tag_code") == F.lit(c), F.struct("dt", "tag_value"))).alias(c)
         for c in codes
     ]
-    per_uid = tag_rows.where(F.col("tag_code").isin(list(codes))).groupBy("uid").agg(*cells)
-    writer = per_uid.writeStream.outputMode("update").foreachBatch(_append_versions(target, None))
-    return _run(writer, checkpoint, once)
+    per_uid = tag_rows.where(F.col("tag_code").isin(list(codes))).groupBy("uid", bucket_of(F.col("uid"))).agg(*cells)
+    return _run_merged(tag_rows.sparkSession, per_uid, target, "bucket", checkpoint, once)
 
 
 def read_profile_upserts(spark: SparkSession, target: str, codes: Sequence[str]) -> DataFrame:
-    rows = spark.read.parquet(target)
-    latest = latest_versions(rows, ["uid"])
-    return latest.select("uid", *[F.col(c + ".tag_value").alias(c) for c in codes])
+    return spark.read.parquet(target).select("uid", *[F.col(c + ".tag_value").alias(c) for c in codes])

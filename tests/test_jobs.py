@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tagweave.operators.catalog_ops import profile_tags
-from tagweave.plans import tag_jobs
+from tagweave.plans import index_reports, tag_jobs
 from tagweave.plans import tag_queries as tq
 from tagweave.plans.profile_reports import day_rows
 from tagweave.plans.store import TagStore, scratch_store
@@ -93,3 +93,45 @@ def test_clean_log_stream_restarts_without_copies(spark, sf001):
     assert clean.count() == log.select("log_id").distinct().count()
     assert clean.select("log_id").distinct().count() == clean.count()
     assert os.path.isdir(f"{root}/clean".replace("file:", ""))
+
+
+def test_stream_targets_keep_one_row_per_key(spark):
+    root = scratch_dir(spark, "test-stream")
+    schema = "tag_code string, dt string, uid string, tag_value string"
+    rows = [("a", "2026-01-02", "1", "x"), ("b", "2026-01-01", "1", "y"), ("a", "2026-01-02", None, "z")]
+    later = [("a", "2026-01-01", "1", "old"), ("a", "2026-01-03", "2", None), ("b", "2026-01-05", "1", "new"), ("a", "2026-01-02", None, "zz")]
+    log = "user_id bigint, dt string"
+    for tags, views in ((rows, [(1, "d1"), (2, "d1"), (None, "d1"), (1, None)]), (later, [(1, "d1"), (3, "d2"), (1, None)])):
+        spark.createDataFrame(tags, schema).write.mode("append").parquet(f"{root}/tags")
+        spark.createDataFrame(views, log).write.mode("append").parquet(f"{root}/log")
+        # Several batches each time, and a restart in between.
+        stream = ls.file_stream(spark, f"{root}/tags", spark.read.parquet(f"{root}/tags").schema, max_files_per_trigger=1)
+        ls.profile_upserts(stream, ["a", "b"], f"{root}/profile", f"{root}/ck/profile").awaitTermination()
+        stream = ls.file_stream(spark, f"{root}/log", spark.read.parquet(f"{root}/log").schema, max_files_per_trigger=1)
+        ls.day_page_views(stream, f"{root}/views", f"{root}/ck/views").awaitTermination()
+    found = ls.read_profile_upserts(spark, f"{root}/profile", ["a", "b"]).collect()
+    assert sorted(map(tuple, found), key=str) == [("1", "x", "new"), ("2", None, None), (None, "zz", None)]
+    found = ls.read_day_page_views(spark, f"{root}/views").collect()
+    assert sorted(map(tuple, found), key=str) == [("d1", "1", 2), ("d1", "2", 1), ("d2", "3", 1), (None, "1", 2)]
+
+
+def test_batch_that_stopped_while_replacing_is_finished(spark):
+    target = scratch_dir(spark, "test-stream") + "/target"
+    batch = spark.createDataFrame([("1", 5, "d1")], "uid string, views bigint, dt string")
+    write = ls._merge_into(spark, target, batch.schema, "uid", "dt")
+    write(batch.union(batch.selectExpr("'2'", "views", "dt")), 0)
+    write(batch.selectExpr("uid", "views + 1 AS views", "dt"), 1)
+    # As if the stop had come after the old rows were gone: the day is empty, and the batch comes again.
+    batch.limit(0).write.mode("overwrite").partitionBy("dt").parquet(target)
+    write(batch.selectExpr("uid", "views + 1 AS views", "dt"), 1)
+    assert sorted(map(tuple, ls.read_day_page_views(spark, target).collect())) == [("d1", "1", 6), ("d1", "2", 5)]
+
+
+def test_valid_rows_beside_the_quarantine_are_indexed(spark, sf001):
+    store = scratch_store(spark, "test")
+    rows = read_table(spark, sf001, "tag_rows")
+    bad = index_reports.uid_quarantine(spark, sf001, store).count()
+    valid = spark.read.parquet(f"{store.location(index_reports.CHECKED_ROWS)}/part=valid")
+    assert bad > 0 and valid.count() + bad == rows.count()
+    days = {r.dt: r.members for r in index_reports.bitmap_day_summary(store).collect()}
+    assert len(days) == 3 and all(days.values())

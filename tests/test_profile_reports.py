@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tagweave.plans import index_reports as ir
 from tagweave.plans import profile_reports as pr
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -26,7 +27,7 @@ CASES = [
     (pr.tag_day_scan, pr.TAG_DAY_SCAN_SQL),
     (pr.tag_value_cast, pr.TAG_VALUE_CAST_SQL),
     (pr.uid_validate_integer, pr.UID_VALIDATE_INTEGER_SQL),
-    (pr.uid_quarantine, pr.UID_QUARANTINE_SQL),
+    (ir.uid_quarantine, ir.UID_QUARANTINE_SQL),
     (pr.empty_tags_for_day, pr.EMPTY_TAGS_FOR_DAY_SQL),
     (pr.tag_freshness, pr.TAG_FRESHNESS_SQL),
     (pr.user_tag_conflicts, pr.USER_TAG_CONFLICTS_SQL),
