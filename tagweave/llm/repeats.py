@@ -1,18 +1,21 @@
-"""Remove passages that repeat across documents, by enhanced suffix arrays.
+"""Find and remove passages that repeat across documents, by enhanced suffix arrays.
 
 A repeated string of 50 bytes has the same anchor wherever it stands: its
 20-byte group with the smallest hash. So only the surroundings of anchors
 that several documents share have to be compared, and those of one anchor
-meet in one place. There their suffixes are sorted; strings that begin alike
-form the intervals of a common-prefix tree, which the lengths of the common
-prefixes of neighbours give for every depth. The same array of the reversed
-text before the anchor splits each interval by what stands to the left. What
-is left together is one repeated string with all its occurrences, and the
-smallest document among them keeps it.
+meet in one place. There their suffixes are sorted, and a scan with a stack
+walks the tree of their common prefixes. An interval of the tree is a maximal
+repeat if its occurrences also differ in the byte to their left. The smallest
+document of a repeat keeps it.
+
+Anchors that very many documents share do not meet in one place. Their
+strings of 50 bytes are grouped by Spark one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,9 @@ LEFT, RIGHT = LENGTH - GRAM, LENGTH
 #: which costs time and changes no result.
 FILTER_BITS = 1 << 27
 #: Shared anchors whose surroundings are compared together, about.
-GROUP_ROWS = 40_000
+GROUP_ROWS = 10_000
+#: Documents with one anchor from which on its strings are grouped one by one.
+HOT = 10_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -88,41 +93,91 @@ def _key(around: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _classes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A suffix array of rows of bytes, and the common prefix of each with the one before."""
-    order = np.argsort(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel(), kind="stable")
-    differs = strings[order[1:]] != strings[order[:-1]]
+def _string_starts(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The surrounding, and the bytes before its anchor, of every 50-byte string in the surroundings."""
+    left, right = around[:, -2].astype(np.int64), around[:, -1].astype(np.int64)
+    count = np.maximum(left + right - LENGTH + 1, 0)
+    row = np.repeat(np.arange(len(around)), count)
+    return row, left[row] - (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count))
+
+
+def _from(around: np.ndarray, row: np.ndarray, before: np.ndarray, width: int) -> np.ndarray:
+    """``width`` bytes of each given surrounding from a string's start, with zeros after its end."""
+    padded = np.pad(around[:, : LEFT + RIGHT], ((0, 0), (0, width)))
+    return np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[row, LEFT - before]
+
+
+def scan_intervals(
+    common: list[int], first: list[int], last: list[int], side: list[int]
+) -> list[tuple[int, int, int, int]]:
+    """(start, stop, length, first document) of the maximal repeats in a suffix array.
+
+    ``common`` has the common prefix of each suffix with the one before, and
+    a closing 0. ``first`` and ``last`` are the smallest and largest document
+    with the suffix, ``side`` the byte to its left, or -1 at an edge. A
+    repeat stands in several documents, and its occurrences, the suffixes
+    from start to stop, do not all have the same byte to their left.
+    """
+    found, stack = [], []
+    for i in range(1, len(common)):
+        depth, start = common[i], i - 1
+        low, high, left = first[start], last[start], side[start]
+        while stack and stack[-1][0] > depth:
+            length, start, other_low, other_high, other_left = stack.pop()
+            low, high = min(low, other_low), max(high, other_high)
+            left = left if left == other_left else -1
+            if left < 0 and low < high:
+                found.append((start, i, length, low))
+        if stack and stack[-1][0] == depth:
+            _, start, other_low, other_high, other_left = stack.pop()
+            low, high = min(low, other_low), max(high, other_high)
+            left = left if left == other_left else -1
+        if depth >= LENGTH:
+            stack.append((depth, start, low, high, left))
+    return found
+
+
+def maximal_repeats(
+    around: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int, int]]]:
+    """The suffix array of surroundings, as surrounding and bytes before its anchor, and the maximal repeats in it.
+
+    ``first`` and ``last`` are the smallest and largest document with each surrounding.
+    """
+    row, before = _string_starts(around)
+    length = before + around[row, -1]
+    strings = _from(around, row, before, LEFT + RIGHT)
+    # Of strings that differ only in zeros at the end, the shorter comes first.
+    order = np.lexsort((length, strings.view(f"S{strings.shape[1]}").ravel()))
+    row, before, length, strings = row[order], before[order], length[order], strings[order]
+    differs = strings[1:] != strings[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1])
-    return order, np.concatenate(([0], common))
+    common = np.concatenate(([0], np.minimum(common, np.minimum(length[1:], length[:-1])), [0]))
+    side = np.where(before < around[row, -2], around[row, np.maximum(LEFT - before - 1, 0)].astype(np.int64), -1)
+    repeats = scan_intervals(common.tolist(), first[row].tolist(), last[row].tolist(), side.tolist())
+    # A whole surrounding that begins no other suffix is an interval of its own.
+    alone = (side < 0) & (common[:-1] < length) & (common[1:] < length) & (first[row] < last[row])
+    at = np.flatnonzero(alone)
+    repeats += zip(at.tolist(), (at + 1).tolist(), length[at].tolist(), first[row[at]].tolist())
+    return row, before, repeats
 
 
-def smallest_owners(around: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """For every surrounding and every string in it, by bytes before the anchor, the smallest document with that string.
+def smallest_owners(around: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For every surrounding and every string in it, by bytes before the anchor, the first document of its repeats.
 
-    Where the surrounding has no such string, the largest number.
+    Where no repeat covers the string, the largest number.
     """
-    left, right = around[:, -2].astype(int), around[:, -1].astype(int)
-    out = np.full((len(around), LEFT + 1), _LAST)
-    after, common_after = _classes(around[:, LEFT : LEFT + RIGHT])
-    before, common_before = _classes(around[:, LEFT - 1 :: -1] if LEFT else around[:, :0])
-    interval, side = np.empty(len(around), np.int64), np.empty(len(around), np.int64)
-    for offset in range(LEFT + 1):
-        some = np.flatnonzero((left >= offset) & (right >= LENGTH - offset))
-        if len(some) == 0:
-            continue
-        interval[after] = np.cumsum(common_after < LENGTH - offset)
-        side[before] = np.cumsum(common_before < offset)
-        group = interval[some] * (len(around) + 1) + side[some]
-        order = np.argsort(group, kind="stable")
-        group = group[order]
-        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        least = np.minimum.reduceat(documents[some][order], starts)
-        out[some[order], offset] = np.repeat(least, np.diff(np.append(starts, len(group))))
-    return out
-
-
-def _shared_filter(rows: DataFrame) -> tuple[np.ndarray, int]:
-    """A bitmap of the anchors that more than one document has, and their number."""
+    row, before, repeats = maximal_repeats(around, first, last)
+    out = np.full(len(around) * (LEFT + 1), _LAST)
+    place = row * (LEFT + 1) + before
+    # Repeats with smaller documents come later and replace the others.
+    for start, stop, length, owner in sorted(repeats, key=lambda r: -r[3]):
+        out[place[start:stop, None] - np.arange(length - LENGTH + 1)] = owner
+    return out.reshape(len(around), LEFT + 1)
+
+
+def _shared_filters(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Bitmaps of the anchors that more than one document has, and more than ``HOT``; the number of the first."""
 
     def list_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, ends = utf8(batch.column(2))
@@ -134,40 +189,56 @@ def _shared_filter(rows: DataFrame) -> tuple[np.ndarray, int]:
     counted = map_batches(rows, list_anchors, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("times"))
     # Spark's bitmaps begin with the number 1.
     bit = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
+    position = F.bitmap_bit_position(bit)
     words = (
         counted.where("times > 1")
         .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.count("*").alias("anchors"))
+        .agg(
+            F.bitmap_construct_agg(position).alias("shared"),
+            F.bitmap_construct_agg(F.when(F.col("times") > HOT, position)).alias("hot"), F.count("*").alias("anchors"),
+        )
     )
-    bits, total = np.zeros(FILTER_BITS // 8, np.uint8), 0
-    # At most FILTER_BITS bits come to the driver, in rows of 4 KB.
+    shared, hot, total = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8), 0
+    # At most 2 * FILTER_BITS bits come to the driver, in rows of 8 KB.
     for row in words.toLocalIterator():
         start = (row["bucket"] - 1) * 4096
-        bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
+        shared[start : start + 4096] = np.frombuffer(row["shared"], np.uint8)
+        hot[start : start + 4096] = np.frombuffer(row["hot"], np.uint8)
         total += row["anchors"]
-    return bits, total
+    return shared, hot, total
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, end): bytes of strings that a document with a smaller doc_id has too.
+def _distinct(key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row of each key, and the smallest first and largest last of all its rows."""
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])[: len(order)])
+    if len(starts) == 0:
+        return order, first, last
+    return order[starts], np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts)
 
-    Spans may overlap. ``text_hash`` tells rows with one doc_id apart. A null
-    doc_id counts as larger than all others.
+
+def _with_repeats(docs: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
+    """(document, text_hash, start, end, owner, repeat) for what ``pick`` chooses in the surroundings of shared anchors.
+
+    ``pick`` gets different surroundings with the first and last document of
+    each. It returns columns: row, before (bytes before the anchor), length,
+    owner and repeat.
     """
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(int(_LAST)))
     rows = docs.select(number.alias("document"), F.hash("text").alias("text_hash"), whole_text().alias("text"))
-    bits, total = _shared_filter(rows)
-    shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
+    shared, hot, total = _shared_filters(rows)
+    any_hot = bool(hot.any())
+    filters = docs.sparkSession.sparkContext.broadcast((shared, hot))
 
-    def chosen(batch: pa.RecordBatch):
+    def chosen(batch: pa.RecordBatch, want_hot: bool | None = None):
         data, ends = utf8(batch.column(2))
         places, hashes, least = anchors(data, ends)
         bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-        on = (shared_bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-        places, hashes = places[on == 1], hashes[on == 1]
+        in_shared, in_hot = ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1 for bits in filters.value)
+        on = in_shared if want_hot is None else in_shared & (in_hot == want_hot)
+        places, hashes = places[on], hashes[on]
         owner = np.searchsorted(ends, places, "right") - 1
-        around = _surroundings(data, places, hashes, least)
-        return places - ends[owner], hashes, owner, around
+        return places - ends[owner], hashes, owner, _surroundings(data, places, hashes, least)
 
     def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
         places, _, owner, around = chosen(batch)
@@ -176,53 +247,103 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, names=["around_key", "document", "text_hash", "place"])
 
     def contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, hashes, owner, around = chosen(batch)
+        _, hashes, owner, around = chosen(batch, want_hot=False)
         key, document = _key(around), np.asarray(batch.column(0))[owner]
-        order = np.lexsort((document, key))
-        first = order[np.append(True, key[order][1:] != key[order][:-1])[: len(order)]]
+        one, first, last = _distinct(key, document, document)
         rows_of = pa.FixedSizeBinaryArray.from_buffers(
-            pa.binary(around.shape[1]), len(first), [None, pa.py_buffer(np.ascontiguousarray(around[first]))]
+            pa.binary(around.shape[1]), len(one), [None, pa.py_buffer(np.ascontiguousarray(around[one]))]
         ).cast(pa.binary())
-        columns = [pa.array(key[first]), pa.array(hashes[first].view(np.int64)), pa.array(document[first]), rows_of]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "anchor", "document", "around"])
+        columns = [pa.array(key[one]), pa.array(hashes[one].view(np.int64)), pa.array(first), pa.array(last), rows_of]
+        return pa.RecordBatch.from_arrays(columns, names=["key", "anchor", "first", "last", "around"])
+
+    def hot_strings(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, _, owner, around = chosen(batch, want_hot=True)
+        key, document = _key(around), np.asarray(batch.column(0))[owner]
+        one, first, last = _distinct(key, document, document)
+        row, before = _string_starts(around[one])
+        columns = [key[one][row], before.astype(np.int32), _key(_from(around[one], row, before, LENGTH)), first[row], last[row]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "before", "repeat", "first", "last"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        key = table["key"].to_numpy()
+        one, first, last = _distinct(key, table["first"].to_numpy(), table["last"].to_numpy())
+        around = np.frombuffer(b"".join(table["around"].take(pa.array(one)).to_pylist()), np.uint8).reshape(len(one), -1)
+        found = pick(around, first, last)
+        return pa.table({
+            "key": key[one][found["row"]], "before": found["before"].astype(np.int32), "length": found["length"].astype(np.int32),
+            "owner": found["owner"], "repeat": found["repeat"],
+        })
 
     # Each batch of texts sends a surrounding once, however many of them have it.
     groups = max(1, total // GROUP_ROWS)
-    grouped = map_batches(rows, contexts, "key bigint, anchor bigint, document bigint, around binary").select(
-        "key", "document", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group")
+    result = "key bigint, before int, length int, owner bigint, repeat bigint"
+    found = (
+        map_batches(rows, contexts, "key bigint, anchor bigint, first bigint, last bigint, around binary")
+        .select("key", "first", "last", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group"))
+        .groupBy("group").applyInArrow(compare, result)
     )
+    if any_hot:
+        strings = map_batches(rows, hot_strings, "key bigint, before int, repeat bigint, first bigint, last bigint")
+        strings = written(strings, "hot-strings")
+        owners = strings.groupBy(F.col("repeat").alias("string")).agg(F.min("first").alias("owner"), F.max("last").alias("latest"))
+        hot_found = strings.select("key", "before", "repeat").distinct().join(
+            owners.where("owner < latest"), F.col("repeat") == F.col("string")
+        )
+        found = found.unionByName(hot_found.select("key", "before", F.lit(LENGTH).alias("length"), "owner", "repeat"))
+    found = written(found, "repeats")
+    places = map_batches(rows, occurrences, "around_key bigint, document bigint, text_hash int, place bigint")
+    start = F.col("place") - F.col("before")
+    return places.join(found, F.col("around_key") == F.col("key")).select(
+        "document", "text_hash", start.alias("start"), (start + F.col("length")).alias("end"), "owner", "repeat"
+    )
+
+
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """(repeat, doc_id, text_hash, start, end): all occurrences of every maximal repeat, in bytes.
+
+    A repeat is a string of 50 to 80 bytes that several documents have and
+    that cannot be made longer without losing occurrences, or without leaving
+    the surroundings of its anchor: a longer passage is a chain of overlapping
+    repeats. Strings around anchors of more than ``HOT`` documents come as
+    they are, 50 bytes each. ``text_hash`` tells rows with one doc_id apart;
+    a null doc_id is a document of its own.
+    """
+
+    def every(around: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
+        row, before, repeats = maximal_repeats(around, first, last)
+        start, stop, length, owner = np.array(repeats, np.int64).reshape(-1, 4).T
+        count = stop - start
+        which = np.repeat(np.arange(len(count)), count)
+        member = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + start[which]
+        text = _from(around, row[start], before[start], LEFT + RIGHT)
+        text[np.arange(LEFT + RIGHT) >= length[:, None]] = 0
+        name = (_key(text).view(np.uint64) ^ mix(length.astype(np.uint64))).view(np.int64)
+        return {"row": row[member], "before": before[member], "length": length[which], "owner": owner[which], "repeat": name[which]}
+
+    kind = docs.schema["doc_id"].dataType
+    number = F.when(F.col("document") != int(_LAST), F.col("document")).cast(kind)
+    return _with_repeats(docs, every).select("repeat", number.alias("doc_id"), "text_hash", "start", "end").distinct()
 
-    def owners(table: pa.Table) -> pa.Table:
-        key, document = table["key"].to_numpy(), table["document"].to_numpy()
-        order = np.lexsort((document, key))
-        first = order[np.append(True, key[order][1:] != key[order][:-1])]
-        key, document = key[first], document[first]
-        around = np.frombuffer(b"".join(table["around"].take(pa.array(first)).to_pylist()), np.uint8).reshape(len(first), -1)
-        least = smallest_owners(around, document)
-        # Neighbouring strings with one owner make one row.
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """(document, text_hash, start, end): bytes of repeats that a document with a smaller doc_id has too.
+
+    Spans may overlap. ``text_hash`` tells rows with one doc_id apart. A null
+    doc_id counts as larger than all others.
+    """
+
+    def owned(around: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
+        least = smallest_owners(around, first, last)
+        # Neighbouring strings with one owner make one row, and the surrounding's last document needs one before it.
         new = np.ones(least.shape, bool)
         new[:, 1:] = least[:, 1:] != least[:, :-1]
         at = np.flatnonzero(new)
-        stop = np.append(at[1:], least.size) - 1
-        row, width = at // least.shape[1], least.shape[1]
-        found = least.ravel()[at] != _LAST
-        columns = {
-            "key": key[row], "owner": least.ravel()[at],
-            "nearest": (at % width).astype(np.int32), "farthest": (stop % width).astype(np.int32),
-        }
-        return pa.table({name: pa.array(values[found]) for name, values in columns.items()})
-
-    owned = grouped.groupBy("group").applyInArrow(owners, "key bigint, owner bigint, nearest int, farthest int")
-    owned = written(owned, "string-owners")
-    places = map_batches(rows, occurrences, "around_key bigint, document bigint, text_hash int, place bigint")
-    return (
-        places.join(owned, F.col("around_key") == F.col("key"))
-        .where("owner < document")
-        .select(
-            F.col("document"), "text_hash",
-            (F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + LENGTH).alias("end"),
-        )
-    )
+        nearest, farthest = at % (LEFT + 1), (np.append(at[1:], least.size) - 1) % (LEFT + 1)
+        row, owner = at // (LEFT + 1), least.ravel()[at]
+        columns = {"row": row, "before": farthest, "length": farthest - nearest + LENGTH, "owner": owner, "repeat": np.zeros_like(owner)}
+        return {name: values[owner < last[row]] for name, values in columns.items()}
+
+    return _with_repeats(docs, owned).where("owner < document").select("document", "text_hash", "start", "end")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -83,6 +83,36 @@ def test_repeats_match_brute_force(spark):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+@pytest.mark.parametrize("hot", [repeats.HOT, 1])
+def test_repeat_groups_have_all_occurrences(spark, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT", hot)
+    passage = " ".join(words(1, 30))
+    changed = passage[:90] + "#" + passage[91:]
+    texts = [*ODD, passage, "x" + passage[5:120] + "y", passage + " é " + passage, changed, changed[30:], "\0" * 70, "a" + "\0" * 55, "é" * 80]
+    data = [(t or "").encode() for t in texts]
+    groups = {}
+    for r in repeats.repeat_groups(documents(spark, texts)).collect():
+        groups.setdefault(r.repeat, set()).add((r.doc_id, r.start, r.end))
+    strings = set()
+    for places in groups.values():
+        (string,) = {data[d][a:b] for d, a, b in places}
+        every = {(d, k, k + len(string)) for d, t in enumerate(data) for k in range(len(t)) if t.startswith(string, k)}
+        assert places == every and len({d for d, _, _ in places}) > 1 and len(string) >= 50
+        strings.add(string)
+    owners = {}
+    for d, t in enumerate(data):
+        for k in range(len(t) - 49):
+            owners.setdefault(t[k : k + 50], set()).add(d)
+    for string, having in owners.items():
+        assert any(string in s for s in strings) == (len(having) > 1)
+    if hot > 1:
+        assert any(len(s) > 50 for s in strings)
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    for d, t in enumerate(data):
+        gone = {k + j for k in range(len(t) - 49) if min(owners[t[k : k + 50]]) < d for j in range(50)}
+        assert removed[d] == len(gone)
+
+
 def test_personal_data_rules_and_mask(spark):
     texts = [
         *ODD, "a.b@c-d.org. x@y@z.com @a.b", "1.2.3.4 999.1.2.3.4 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 4111111111111112",
