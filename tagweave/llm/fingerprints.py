@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.llm.common import map_batches, mix, pieces_of, shingles, text_key, whole_text, written
-from tagweave.llm.links import code_lists, differing_bits, sketch_bits, text_classes
+from tagweave.llm.links import code_lists, sketch_bits, text_classes
 from tagweave.sources.tables import read_table
 
 #: Hash functions of a fingerprint, and its bands. A pair with similarity 0.8 shares none once in 20 million pairs.
 SIZE, BANDS = 128, 32
-#: The same for texts in large buckets, whose longer bands miss such a pair with probability 8 in a million.
+#: The same for texts in buckets with several classes. Their longer bands miss such a pair less than often than in 8 of a million pairs.
 LONG_SIZE, LONG_BANDS = 512, 64
 
 
@@ -172,7 +172,7 @@ def similar_texts(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFr
     """
     return text_classes(
         docs, signed_texts(docs, words), lambda texts: signed_texts(texts, words, LONG_SIZE, LONG_BANDS),
-        differing_bits(LONG_SIZE, least), words, least,
+        LONG_SIZE, words, least,
     )
 
 

@@ -1,11 +1,10 @@
 """From signatures to classes: candidate pairs, exact checks and connected texts.
 
 Texts are known by their ``text_key``, so copies take part once, whatever
-their number. Hot buckets, which hold thousands of similar texts, are not
-expanded into all pairs. Every text first meets the texts that are central in
-the bucket, which connects most that belong together. Texts of buckets that
-still hold several classes can then be split by longer bands, in which they
-meet some texts of the other classes by turns.
+their number. In large buckets every text first meets the texts that are
+central there, which connects most that belong together. Texts of one class
+need no further comparison. Where a bucket still holds several classes, each
+of its texts then meets all texts of the other classes.
 """
 
 from __future__ import annotations
@@ -24,6 +23,10 @@ from tagweave.operators.components import connected
 CENTRES = 8
 #: Texts in a bucket of which all pairs are compared at once.
 SMALL = 4
+#: Texts of a bucket that the others are compared with in one task, about.
+SLICE = 2048
+#: Texts from which on a bucket is divided by longer bands before texts of different classes meet.
+LARGE = 10_000
 
 
 def sketch_bits(signature: np.ndarray) -> np.ndarray:
@@ -113,28 +116,33 @@ def split_buckets(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(split, F.col("code") == F.col("split_code")).drop("split_code")
 
 
-def pairs_with_others(
-    shared: DataFrame, roots: DataFrame, sketches: DataFrame, differing: int, turn: int
-) -> DataFrame:
-    """(a, b) text keys, a < b, of texts of different classes that share a band.
+def pairs_between_classes(members: DataFrame, sketches: DataFrame, size: int, least: float) -> DataFrame:
+    """(a, b) text keys, a < b, of all texts of different classes that are together in a bucket.
 
-    In each bucket with several classes, ``CENTRES`` texts that change with
-    every ``turn`` meet all texts of other classes, half of them chosen
-    among the texts outside the bucket's largest class. So pairs grow with
-    the texts and not with their square. Only pairs whose ``sketches``
-    (text_key, sketch) differ in at most ``differing`` bits come out.
+    ``members`` is what ``split_buckets`` returns. Only pairs whose
+    ``sketches`` (text_key, sketch) of ``size`` bits allow that they are
+    ``least`` alike come out. Texts of a bucket's largest class do not meet
+    each other, and large buckets are dealt to several tasks.
     """
-    rows = split_buckets(shared, roots).join(sketches.select("text_key", "sketch"), "text_key")
-    rows = written(rows.select("code", "text_key", "root", "sketch", (F.col("root") == F.col("main_root")).alias("main")), "split-buckets")
-    draw = F.xxhash64(F.lit(turn), "text_key")
-    centres = rows.groupBy("code", "main", F.pmod(draw, F.lit(CENTRES // 2)).alias("slice")).agg(
-        F.min_by(F.struct("text_key", "root", "sketch"), F.struct(draw, "text_key")).alias("centre")
-    ).select("code", F.col("centre.text_key").alias("other"), F.col("centre.root").alias("other_root"), F.col("centre.sketch").alias("other_sketch"))
-    unlike = F.aggregate(
-        F.zip_with("sketch", "other_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits
+    texts = members.withColumn("slices", F.ceil(F.col("size") / SLICE).cast("int")).groupBy("text_key").agg(
+        F.any_value("root").alias("root"), F.collect_list("code").alias("codes"),
+        F.collect_list(F.struct("code", "slices", (F.col("root") == F.col("main_root")).alias("main"))).alias("buckets"),
+    )
+    rows = texts.join(sketches.select("text_key", "sketch"), "text_key").select("*", F.inline("buckets")).drop("buckets")
+    rows = written(rows, "split-buckets")
+    every = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")).drop("slices")
+    others = rows.where("NOT main").select(
+        "code", F.pmod(F.hash("text_key"), F.col("slices")).alias("slice"), F.col("text_key").alias("other"),
+        F.col("root").alias("other_root"), F.col("codes").alias("other_codes"), F.col("sketch").alias("other_sketch"),
+    )
+    unlike = sum(
+        (F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(-(-size // 64))), F.lit(0)
     )
-    near = (F.col("root") != F.col("other_root")) & (unlike <= differing)
-    return _pairs(rows.join(centres, "code").where(near).select("text_key", "other"))
+    near = (F.col("root") != F.col("other_root")) & (F.col("main") | (F.col("text_key") < F.col("other")))
+    near &= unlike <= differing_bits(size, least)
+    # Texts that are together in several buckets are paired in one of them.
+    near &= F.col("code") == F.array_min(F.array_intersect("codes", "other_codes"))
+    return _pairs(every.join(others, ["code", "slice"]).where(near).select("text_key", "other"))
 
 
 def multiset_jaccard(a: pa.Array, b: pa.Array, words: int) -> np.ndarray:
@@ -184,41 +192,45 @@ def verified_links(texts: DataFrame, pairs: DataFrame, words: int, least: float)
 
 
 def linked_classes(
-    docs: DataFrame, texts: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], differing: int, words: int, least: float
+    docs: DataFrame, texts: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], size: int, words: int, least: float
 ) -> DataFrame:
     """(node, root) of the texts that are linked with others; a class has one root.
 
     ``texts`` has one row per text: text_key, bands and the doc_id of one of
     its documents. In large buckets texts are first compared with central
-    ones. Where a bucket still holds several classes, its texts get longer
-    bands. In the buckets of these, texts are compared with a few others of
-    further classes, by turns with new ones, until a turn links no classes.
-    Pairs whose sketches differ in more than ``differing`` bits are left out.
+    ones. Where a bucket still holds several classes, all pairs of texts of
+    different classes are compared, first by the sketches of their longer
+    signatures of ``size`` components and then exactly. Buckets of more than
+    ``LARGE`` texts, which mostly share no more than a common passage, are
+    divided by the bands of these signatures before.
     """
     shared = shared_bands(texts)
     compared = written(central_pairs(shared), "central-pairs")
     roots = connected(verified_links(paired_texts(docs, texts, compared), compared, words, least))
-    unsettled = split_buckets(shared.where(F.col("size") > SMALL), roots).select("text_key").distinct()
-    unsettled = chosen_texts(docs, texts, unsettled)
+    members = written(split_buckets(shared.where(F.col("size") > SMALL), roots), "unsettled")
+    unsettled = chosen_texts(docs, texts, members.select("text_key").distinct())
     signed = written(sign_longer(unsettled.select(F.col("key").alias("doc_id"), "text")), "long-signatures")
-    shared, turn = shared_bands(signed), 0
-    while True:
-        between = pairs_with_others(shared, roots, signed, differing, turn).join(compared, ["a", "b"], "left_anti")
-        found = written(verified_links(unsettled, written(between, "pairs-between-classes"), words, least), "links")
-        if found.isEmpty():
-            return roots
-        known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots, turn = connected(known.unionByName(found.select("a", "b"))), turn + 1
+    large = members.where(F.col("size") > LARGE).select("text_key").distinct()
+    if not large.isEmpty():
+        divided = split_buckets(shared_bands(signed.join(large, "text_key", "left_semi")), roots)
+        members = members.where(F.col("size") <= LARGE).unionByName(divided)
+    between = pairs_between_classes(members, signed, size, least).join(compared, ["a", "b"], "left_anti")
+    found = written(verified_links(unsettled, written(between, "pairs-between-classes"), words, least), "links")
+    if found.isEmpty():
+        return roots
+    known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected(known.unionByName(found.select("a", "b")))
 
 
 def text_classes(
-    docs: DataFrame, signed: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], differing: int, words: int, least: float
+    docs: DataFrame, signed: DataFrame, sign_longer: Callable[[DataFrame], DataFrame], size: int, words: int, least: float
 ) -> DataFrame:
     """(doc_id, text_key, class_id, class_key) for every row of ``signed``.
 
     ``signed`` has the doc_id, text_key and bands of all documents; bands are
     null for texts without words, which are classes of their own.
-    ``sign_longer`` gives texts (doc_id, text) longer bands and a sketch.
+    ``sign_longer`` gives texts (doc_id, text) longer bands and a sketch of
+    ``size`` bits.
     """
     signed = written(signed, "signatures")
     texts = signed.where("bands IS NOT NULL").groupBy("text_key").agg(
@@ -226,7 +238,7 @@ def text_classes(
     )
     texts = written(texts, "texts")
     owners = texts.select("text_key", "doc_id")
-    members = linked_classes(docs, texts, sign_longer, differing, words, least).join(owners, F.col("node") == F.col("text_key")).select(
+    members = linked_classes(docs, texts, sign_longer, size, words, least).join(owners, F.col("node") == F.col("text_key")).select(
         "node", "root", F.struct(F.col("doc_id").isNull(), "doc_id", "node").alias("member")
     )
     firsts = members.groupBy(F.col("root").alias("of")).agg(F.min("member").alias("first"))

@@ -22,8 +22,8 @@ from tagweave.sources.tables import read_table
 
 #: A pair with similarity 0.8 is missed with probability (1 - 0.8 ** ROWS) ** BANDS, 3 in 100,000.
 BANDS, ROWS = 26, 5
-#: Longer bands that tell apart what large buckets mix; they miss such a pair with probability 8 in 10,000.
-LONG_BANDS, LONG_ROWS = 100, 12
+#: Longer bands that tell apart what very large buckets mix; they miss such a pair with probability 1 in 100,000.
+LONG_BANDS, LONG_ROWS = 100, 10
 
 
 def bag_signatures(texts: pa.Array, words: int = 5, size: int = BANDS * ROWS) -> np.ndarray:
@@ -104,7 +104,7 @@ def near_copy_classes(docs: DataFrame, words: int = 5, least: float = 0.8) -> Da
     """
     return text_classes(
         docs, signed_documents(docs, words), lambda texts: signed_documents(texts, words, LONG_BANDS, LONG_ROWS),
-        differing_bits(LONG_BANDS * LONG_ROWS, least), words, least,
+        LONG_BANDS * LONG_ROWS, words, least,
     )
 
 

@@ -186,8 +186,8 @@ def test_main_text_in_frames_that_are_called_aside():
         assert extracted(f"<body>{opened}{menu}{plain}{login}{comments}{closed}</body>") == [text, text]
 
 
-def test_near_copy_classes_are_those_of_all_pairs(spark):
-    """Edits of edits: most texts are like their neighbours in the chain, few like a central one."""
+def edited_chain() -> tuple[list[str], list[int]]:
+    """Edits of edits, and the first text of the class that each belongs to if all pairs are compared."""
     draw, text, texts = random.Random(5), words(50, 150), []
     for step in range(60):
         text = list(text)
@@ -196,11 +196,31 @@ def test_near_copy_classes_are_those_of_all_pairs(spark):
         texts.append(" ".join(text))
     a, b = zip(*[(i, j) for i in range(60) for j in range(i)])
     alike = links.multiset_jaccard(pa.array([texts[i] for i in a]), pa.array([texts[j] for j in b]), 5)
-    expected = list(range(60))
+    classes = list(range(60))
     for i, j, s in zip(a, b, alike):
         if s >= 0.8:
-            low, high = sorted((expected[i], expected[j]))
-            expected = [low if c == high else c for c in expected]
+            low, high = sorted((classes[i], classes[j]))
+            classes = [low if c == high else c for c in classes]
+    return texts, classes
+
+
+def test_all_texts_of_different_classes_meet(spark, monkeypatch):
+    monkeypatch.setattr(links, "SLICE", 16)
+    sketches = np.random.default_rng(4).integers(-(2**63), 2**63 - 1, (90, 2))
+    sketches[45:] = sketches[:45] ^ 5
+    roots = [b"main" if i < 20 else bytes([i]) for i in range(90)]
+    buckets = {1: range(90), 2: range(10, 70)}
+    members = [(code, bytes([i]), len(texts), roots[i], b"main") for code, texts in buckets.items() for i in texts]
+    found = links.pairs_between_classes(
+        spark.createDataFrame(members, "code long, text_key binary, size int, root binary, main_root binary"),
+        spark.createDataFrame([(bytes([i]), s) for i, s in enumerate(sketches.tolist())], "text_key binary, sketch array<bigint>"), 128, 0.8,
+    )
+    assert sorted((r.a[0], r.b[0]) for r in found.collect()) == [(i, i + 45) for i in range(45)]
+
+
+def test_near_copy_classes_are_those_of_all_pairs(spark):
+    """Most texts are like their neighbours in the chain, few like a central one."""
+    texts, expected = edited_chain()
     found = near_copies.near_copy_classes(documents(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
     assert 1 < len(set(expected)) < 60
