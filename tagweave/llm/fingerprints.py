@@ -22,8 +22,8 @@ from tagweave.sources.tables import read_table
 
 #: Hash functions of a fingerprint, and its bands. A pair with similarity 0.8 shares none once in 20 million pairs.
 SIZE, BANDS = 128, 32
-#: The same for texts in buckets with several classes. Their longer bands miss such a pair less than often than in 8 of a million pairs.
-LONG_SIZE, LONG_BANDS = 512, 64
+#: The same for texts in buckets with several classes. Their longer bands miss such a pair less than once in 10 billion pairs.
+LONG_SIZE, LONG_BANDS = 1024, 128
 
 
 def minhash(texts: pa.Array, words: int = 5, size: int = SIZE) -> np.ndarray:

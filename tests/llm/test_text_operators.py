@@ -218,6 +218,13 @@ def test_all_texts_of_different_classes_meet(spark, monkeypatch):
     assert sorted((r.a[0], r.b[0]) for r in found.collect()) == [(i, i + 45) for i in range(45)]
 
 
+def test_similar_texts_in_large_buckets_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(links, "CENTRES", 1)
+    texts, classes = edited_chain()
+    found = fingerprints.similar_texts(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(classes))
+
+
 def test_near_copy_classes_are_those_of_all_pairs(spark):
     """Most texts are like their neighbours in the chain, few like a central one."""
     texts, expected = edited_chain()
