@@ -218,6 +218,14 @@ def test_all_texts_of_different_classes_meet(spark, monkeypatch):
     assert sorted((r.a[0], r.b[0]) for r in found.collect()) == [(i, i + 45) for i in range(45)]
 
 
+def test_one_of_each_stays_of_classes_in_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(links, "LARGE", 10)
+    monkeypatch.setattr(links, "CENTRES", 1)
+    texts, classes = edited_chain()
+    kept = near_copies.keep_one_of_each(documents(spark, texts)).collect()
+    assert sorted(r.doc_id for r in kept) == sorted(set(classes))
+
+
 def test_similar_texts_in_large_buckets_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(links, "CENTRES", 1)
     texts, classes = edited_chain()
