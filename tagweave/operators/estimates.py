@@ -1,9 +1,10 @@
 """Cheap estimates for audience sizing and value bands.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna sketch (``percentile_approx``). Both are
-aggregated partially on the map side, so only small sketches are shuffled,
-whatever the skew of the groups.
+Distinct counts of a few large groups use Spark's HyperLogLog++
+(``approx_count_distinct``), those of many groups its HLL sketches, which are
+as small as their group. Quantiles use the Greenwald-Khanna sketch
+(``percentile_approx``). All are aggregated partially on the map side, so only
+small sketches are shuffled, whatever the skew of the groups.
 """
 
 from __future__ import annotations
@@ -18,15 +19,23 @@ from tagweave.functions.values import missing_as_default
 # Relative standard deviation asked of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 
+# Binary logarithm of the registers that a distinct-count sketch of a large group has; its error is about 0.8 %.
+SKETCH_LOG_SIZE = 14
+
 # Accuracy of the quantile sketch: rank error is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_value_users(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct uids per (tag_code, tag_value); missing values read as '0'."""
+def approx_value_users(rows: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct uids per (tag_code, tag_value); missing values read as '0'.
+
+    Most values have few users, and their sketches hold only these.
+    """
+    # Sketches pass over empty texts, but not over their hash.
+    user = F.when(F.col("uid").isNotNull(), F.xxhash64("uid"))
     return rows.groupBy(
         "tag_code", missing_as_default(F.col("tag_value")).alias("tag_value")
-    ).agg(F.approx_count_distinct("uid", rsd).cast("bigint").alias("approx_users"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(user, F.lit(log_size))).cast("bigint").alias("approx_users"))
 
 
 def approx_daily_active(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
