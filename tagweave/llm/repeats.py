@@ -27,9 +27,9 @@ from tagweave.sources.tables import read_table
 LENGTH, GRAM = 50, 20
 #: Bytes before an anchor, and from its start, that a repeated string around it may have.
 LEFT, RIGHT = LENGTH - GRAM, LENGTH
-#: Bits of the filter of shared anchors, 16 MB. With more anchors it lets more unshared ones pass,
-#: which costs time and changes no result.
-FILTER_BITS = 1 << 27
+#: Fewest and most bits of the filter of shared anchors, 16 and 128 MB. A full filter lets unshared anchors pass,
+#: which costs time and disk and changes no result.
+LEAST_BITS, MOST_BITS = 1 << 27, 1 << 30
 #: Shared anchors whose surroundings are compared together, about.
 GROUP_ROWS = 10_000
 #: Documents with one anchor from which on its strings are grouped one by one.
@@ -176,8 +176,14 @@ def smallest_owners(around: np.ndarray, first: np.ndarray, last: np.ndarray) ->
     return out.reshape(len(around), LEFT + 1)
 
 
+def filter_bits(text_bytes: int) -> int:
+    """Bits of the filter for so much text: a power of two, with a quarter of a bit for each byte if it may be so large."""
+    return min(max(LEAST_BITS, 1 << (text_bytes // 4).bit_length()), MOST_BITS)
+
+
 def _shared_filters(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Bitmaps of the anchors that more than one document has, and more than ``HOT``; the number of the first."""
+    """A bitmap of the anchors that more than one document has, the places of those of more than ``HOT``, and the number of all."""
+    bits = filter_bits(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def list_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, ends = utf8(batch.column(2))
@@ -188,7 +194,7 @@ def _shared_filters(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
     counted = map_batches(rows, list_anchors, "anchor bigint").groupBy("anchor").agg(F.count("*").alias("times"))
     # Spark's bitmaps begin with the number 1.
-    bit = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
+    bit = F.pmod("anchor", F.lit(bits)) + 1
     position = F.bitmap_bit_position(bit)
     words = (
         counted.where("times > 1")
@@ -198,14 +204,14 @@ def _shared_filters(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
             F.bitmap_construct_agg(F.when(F.col("times") > HOT, position)).alias("hot"), F.count("*").alias("anchors"),
         )
     )
-    shared, hot, total = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8), 0
-    # At most 2 * FILTER_BITS bits come to the driver, in rows of 8 KB.
+    shared, hot, total = np.zeros(bits // 8, np.uint8), [np.zeros(0, np.int64)], 0
+    # At most two bits for each of the filter come to the driver, in rows of 8 KB.
     for row in words.toLocalIterator():
         start = (row["bucket"] - 1) * 4096
         shared[start : start + 4096] = np.frombuffer(row["shared"], np.uint8)
-        hot[start : start + 4096] = np.frombuffer(row["hot"], np.uint8)
+        hot.append(np.flatnonzero(np.unpackbits(np.frombuffer(row["hot"], np.uint8), bitorder="little")) + 8 * start)
         total += row["anchors"]
-    return shared, hot, total
+    return shared, np.sort(np.concatenate(hot)), total
 
 
 def _distinct(key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,15 +233,17 @@ def _with_repeats(docs: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.nd
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(int(_LAST)))
     rows = docs.select(number.alias("document"), F.hash("text").alias("text_hash"), whole_text().alias("text"))
     shared, hot, total = _shared_filters(rows)
-    any_hot = bool(hot.any())
+    any_hot = len(hot) > 0
     filters = docs.sparkSession.sparkContext.broadcast((shared, hot))
 
     def chosen(batch: pa.RecordBatch, want_hot: bool | None = None):
         data, ends = utf8(batch.column(2))
         places, hashes, least = anchors(data, ends)
-        bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-        in_shared, in_hot = ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1 for bits in filters.value)
-        on = in_shared if want_hot is None else in_shared & (in_hot == want_hot)
+        bits, hot_bits = filters.value
+        bit = hashes.view(np.int64) % (8 * len(bits))
+        on = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+        if want_hot is not None:
+            on &= np.isin(bit, hot_bits) == want_hot
         places, hashes = places[on], hashes[on]
         owner = np.searchsorted(ends, places, "right") - 1
         return places - ends[owner], hashes, owner, _surroundings(data, places, hashes, least)
@@ -253,8 +261,8 @@ def _with_repeats(docs: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.nd
         rows_of = pa.FixedSizeBinaryArray.from_buffers(
             pa.binary(around.shape[1]), len(one), [None, pa.py_buffer(np.ascontiguousarray(around[one]))]
         ).cast(pa.binary())
-        columns = [pa.array(key[one]), pa.array(hashes[one].view(np.int64)), pa.array(first), pa.array(last), rows_of]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "anchor", "first", "last", "around"])
+        columns = [pa.array(hashes[one].view(np.int64)), pa.array(first), pa.array(last - first), rows_of]
+        return pa.RecordBatch.from_arrays(columns, names=["anchor", "first", "further", "around"])
 
     def hot_strings(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, owner, around = chosen(batch, want_hot=True)
@@ -265,9 +273,10 @@ def _with_repeats(docs: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.nd
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "before", "repeat", "first", "last"])
 
     def compare(table: pa.Table) -> pa.Table:
-        key = table["key"].to_numpy()
-        one, first, last = _distinct(key, table["first"].to_numpy(), table["last"].to_numpy())
-        around = np.frombuffer(b"".join(table["around"].take(pa.array(one)).to_pylist()), np.uint8).reshape(len(one), -1)
+        around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        key, first = _key(around), table["first"].to_numpy()
+        one, first, last = _distinct(key, first, first + table["further"].to_numpy())
+        around = around[one]
         found = pick(around, first, last)
         return pa.table({
             "key": key[one][found["row"]], "before": found["before"].astype(np.int32), "length": found["length"].astype(np.int32),
@@ -278,8 +287,8 @@ def _with_repeats(docs: DataFrame, pick: Callable[[np.ndarray, np.ndarray, np.nd
     groups = max(1, total // GROUP_ROWS)
     result = "key bigint, before int, length int, owner bigint, repeat bigint"
     found = (
-        map_batches(rows, contexts, "key bigint, anchor bigint, first bigint, last bigint, around binary")
-        .select("key", "first", "last", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group"))
+        map_batches(rows, contexts, "anchor bigint, first bigint, further bigint, around binary")
+        .select("first", "further", "around", F.pmod(F.hash("anchor"), F.lit(groups)).alias("group"))
         .groupBy("group").applyInArrow(compare, result)
     )
     if any_hot:

@@ -83,6 +83,11 @@ def test_repeats_match_brute_force(spark):
         assert rows[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_filter_of_shared_anchors_grows_with_the_text():
+    assert repeats.filter_bits(10**8) == 2**27
+    assert all(repeats.filter_bits(size) >= size / 8 for size in (10**9, 3 * 10**9, 6 * 10**9))
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 1])
 def test_repeat_groups_have_all_occurrences(spark, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)
