@@ -22,8 +22,8 @@ from tagweave.sources.tables import read_table
 
 #: Hash functions of a fingerprint, and its bands. A pair with similarity 0.8 shares none once in 20 million pairs.
 SIZE, BANDS = 128, 32
-#: The same for texts in buckets with several classes. Their longer bands miss such a pair less than once in 10 billion pairs.
-LONG_SIZE, LONG_BANDS = 1024, 128
+#: Hash functions of the longer fingerprints whose sketches are compared in buckets with several classes.
+LONG_SIZE = 1024
 
 
 def minhash(texts: pa.Array, words: int = 5, size: int = SIZE) -> np.ndarray:
@@ -171,7 +171,7 @@ def similar_texts(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFr
     their own, without a ``class_key``.
     """
     return text_classes(
-        docs, signed_texts(docs, words), lambda texts: signed_texts(texts, words, LONG_SIZE, LONG_BANDS),
+        docs, signed_texts(docs, words), lambda texts: signed_texts(texts, words, LONG_SIZE),
         LONG_SIZE, words, least,
     )
 

@@ -4,7 +4,7 @@ Texts are known by their ``text_key``, so copies take part once, whatever
 their number. In large buckets every text first meets the texts that are
 central there, which connects most that belong together. Texts of one class
 need no further comparison. Where a bucket still holds several classes, each
-of its texts then meets all texts of the other classes.
+of its texts then meets all texts of the other classes that it can be alike.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ CENTRES = 8
 SMALL = 4
 #: Texts of a bucket that the others are compared with in one task, about.
 SLICE = 2048
-#: Texts from which on a bucket is divided by longer bands before texts of different classes meet.
+#: Texts from which on a bucket is divided by rare shingles before texts of different classes meet.
 LARGE = 10_000
+#: Codes of a text that are looked through for the first one it shares with another.
+LISTED = 128
 
 
 def sketch_bits(signature: np.ndarray) -> np.ndarray:
@@ -61,6 +63,39 @@ def shared_bands(signed: DataFrame) -> DataFrame:
     return written(rows.join(sizes, F.col("code") == F.col("shared")).drop("shared"), "shared-bands")
 
 
+def rare_shingles(texts: DataFrame, words: int, least: float) -> DataFrame:
+    """(text_key, bands): codes of each text's rarest shingles, of which texts that are ``least`` alike share one.
+
+    ``texts`` has (key, text). Texts that are alike have at least the share
+    ``least`` of their shingles in common. So if all are put in one order, they
+    share one of those that remain without that share, and one more. With the
+    rarest first, a passage of many texts brings few of them together.
+    """
+
+    def number(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, owner = shingles(batch.column(1), words)
+        order = np.lexsort((values, owner))
+        values, owner = values[order], owner[order]
+        # A shingle's repeats in a text count as different ones.
+        new = np.append(True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]))[: len(values)]
+        first = np.flatnonzero(new)
+        nth = np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+        codes = mix(values + mix(nth.astype(np.uint64))).view(np.int64)
+        ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes))], names=["text_key", "codes"])
+
+    rows = map_batches(texts.select("key", "text"), number, "text_key binary, codes array<bigint>")
+    rows = rows.select("text_key", F.size("codes").alias("count"), F.explode("codes").alias("code"))
+    rows = written(rows, "shingles")
+    shared = rows.groupBy(F.col("code").alias("shared")).agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = rows.join(shared, F.col("code") == F.col("shared")).groupBy("text_key", "count").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "code"))).alias("codes")
+    )
+    # Shingles of one text only come first, and bring it together with none.
+    chosen = F.size("codes") + 1 - F.ceil(F.col("count") * least - 1e-6).cast("int")
+    return ranked.select("text_key", F.slice("codes", 1, F.greatest(chosen, F.lit(0))).getField("code").alias("bands"))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct (a, b), a < b, of the columns text_key and other."""
     rows = rows.where("text_key != other")
@@ -125,7 +160,7 @@ def pairs_between_classes(members: DataFrame, sketches: DataFrame, size: int, le
     each other, and large buckets are dealt to several tasks.
     """
     texts = members.withColumn("slices", F.ceil(F.col("size") / SLICE).cast("int")).groupBy("text_key").agg(
-        F.any_value("root").alias("root"), F.collect_list("code").alias("codes"),
+        F.any_value("root").alias("root"), F.slice(F.array_sort(F.collect_list("code")), 1, LISTED).alias("codes"),
         F.collect_list(F.struct("code", "slices", (F.col("root") == F.col("main_root")).alias("main"))).alias("buckets"),
     )
     rows = texts.join(sketches.select("text_key", "sketch"), "text_key").select("*", F.inline("buckets")).drop("buckets")
@@ -140,8 +175,8 @@ def pairs_between_classes(members: DataFrame, sketches: DataFrame, size: int, le
     )
     near = (F.col("root") != F.col("other_root")) & (F.col("main") | (F.col("text_key") < F.col("other")))
     near &= unlike <= differing_bits(size, least)
-    # Texts that are together in several buckets are paired in one of them.
-    near &= F.col("code") == F.array_min(F.array_intersect("codes", "other_codes"))
+    # Texts that are together in several buckets are paired in the first, or in all if that is not listed.
+    near &= F.coalesce(F.col("code") == F.array_min(F.array_intersect("codes", "other_codes")), F.lit(True))
     return _pairs(every.join(others, ["code", "slice"]).where(near).select("text_key", "other"))
 
 
@@ -202,19 +237,22 @@ def linked_classes(
     different classes are compared, first by the sketches of their longer
     signatures of ``size`` components and then exactly. Buckets of more than
     ``LARGE`` texts, which mostly share no more than a common passage, are
-    divided by the bands of these signatures before.
+    divided by the rarest shingles of their texts before, which parts none
+    that are ``least`` alike.
     """
     shared = shared_bands(texts)
     compared = written(central_pairs(shared), "central-pairs")
     roots = connected(verified_links(paired_texts(docs, texts, compared), compared, words, least))
     members = written(split_buckets(shared.where(F.col("size") > SMALL), roots), "unsettled")
     unsettled = chosen_texts(docs, texts, members.select("text_key").distinct())
-    signed = written(sign_longer(unsettled.select(F.col("key").alias("doc_id"), "text")), "long-signatures")
+    sketches = sign_longer(unsettled.select(F.col("key").alias("doc_id"), "text")).select("text_key", "sketch")
+    sketches = written(sketches, "sketches")
     large = members.where(F.col("size") > LARGE).select("text_key").distinct()
     if not large.isEmpty():
-        divided = split_buckets(shared_bands(signed.join(large, "text_key", "left_semi")), roots)
+        crowded = unsettled.join(large, F.col("key") == F.col("text_key"), "left_semi")
+        divided = split_buckets(shared_bands(rare_shingles(crowded, words, least)), roots)
         members = members.where(F.col("size") <= LARGE).unionByName(divided)
-    between = pairs_between_classes(members, signed, size, least).join(compared, ["a", "b"], "left_anti")
+    between = pairs_between_classes(members, sketches, size, least).join(compared, ["a", "b"], "left_anti")
     found = written(verified_links(unsettled, written(between, "pairs-between-classes"), words, least), "links")
     if found.isEmpty():
         return roots
@@ -229,7 +267,7 @@ def text_classes(
 
     ``signed`` has the doc_id, text_key and bands of all documents; bands are
     null for texts without words, which are classes of their own.
-    ``sign_longer`` gives texts (doc_id, text) longer bands and a sketch of
+    ``sign_longer`` gives texts (doc_id, text) a text_key and a sketch of
     ``size`` bits.
     """
     signed = written(signed, "signatures")

@@ -22,8 +22,8 @@ from tagweave.sources.tables import read_table
 
 #: A pair with similarity 0.8 is missed with probability (1 - 0.8 ** ROWS) ** BANDS, 3 in 100,000.
 BANDS, ROWS = 26, 5
-#: Longer bands that tell apart what very large buckets mix; they miss such a pair with probability 1 in 100,000.
-LONG_BANDS, LONG_ROWS = 100, 10
+#: Bands of the longer signatures whose sketches are compared in buckets with several classes.
+LONG_BANDS = 200
 
 
 def bag_signatures(texts: pa.Array, words: int = 5, size: int = BANDS * ROWS) -> np.ndarray:
@@ -103,8 +103,8 @@ def near_copy_classes(docs: DataFrame, words: int = 5, least: float = 0.8) -> Da
     with their own id and no class_key. Rows that repeat get a result each.
     """
     return text_classes(
-        docs, signed_documents(docs, words), lambda texts: signed_documents(texts, words, LONG_BANDS, LONG_ROWS),
-        LONG_BANDS * LONG_ROWS, words, least,
+        docs, signed_documents(docs, words), lambda texts: signed_documents(texts, words, LONG_BANDS),
+        LONG_BANDS * ROWS, words, least,
     )
 
 

@@ -231,6 +231,28 @@ def test_one_of_each_stays_of_classes_in_large_buckets(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == sorted(set(classes))
 
 
+def test_texts_in_large_buckets_meet_whatever_their_longer_signatures(spark, monkeypatch):
+    monkeypatch.setattr(links, "LARGE", 10)
+    monkeypatch.setattr(links, "CENTRES", 1)
+    monkeypatch.setattr(links, "LISTED", 3)
+    texts, classes = edited_chain()
+    docs = documents(spark, texts)
+    # Bands that no two texts share, as happens to a few pairs by chance.
+    unlucky = lambda some: fingerprints.signed_texts(some, 5, 1024).withColumn("bands", F.array(F.xxhash64("text_key")))
+    found = links.text_classes(docs, fingerprints.signed_texts(docs), unlucky, 1024, 5, 0.8).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(classes))
+
+
+def test_rare_shingles_are_shared_by_all_texts_that_are_alike(spark):
+    texts = [t + " again and again and again and again" for t in edited_chain()[0]]
+    rows = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(texts)], "key binary, text string")
+    codes = {r.text_key[0]: set(r.bands) for r in links.rare_shingles(rows, 5, 0.8).collect()}
+    a, b = zip(*[(i, j) for i in range(60) for j in range(i)])
+    alike = links.multiset_jaccard(pa.array([texts[i] for i in a]), pa.array([texts[j] for j in b]), 5) >= 0.8
+    assert 0 < alike.sum() < len(alike)
+    assert all(codes[i] & codes[j] for i, j, s in zip(a, b, alike) if s)
+
+
 def test_similar_texts_in_large_buckets_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(links, "CENTRES", 1)
     texts, classes = edited_chain()
