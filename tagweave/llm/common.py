@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.cloudpickle import register_pickle_by_value
@@ -12,23 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import tagweave
-from tagweave.session import scratch_dir
+from tagweave.session import written as written
 
 # Functions travel with the job, so executors need not have this package installed.
 register_pickle_by_value(tagweave)
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    What follows neither recomputes the table nor depends on one executor,
-    and Spark knows its size when it chooses a join.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until the table has no such column."""
     taken = {c.lower() for c in df.columns}
@@ -95,6 +85,43 @@ def pieces_of(batches: Iterator[pa.RecordBatch], row_bytes: int = 8) -> Iterator
 BATCH_BYTES = 4 << 20
 
 
+#: Bits of a filter for each hash in it, and most bits that one has, 128 MB. Beyond 30 million
+#: hashes more others pass it, which costs time and changes no result.
+BITS_EACH, MOST_BITS = 32, 1 << 30
+
+
+class HashFilter:
+    """Bits that tell which hashes are in a table; some others pass too."""
+
+    def __init__(self, hashes: DataFrame):
+        count = hashes.count()
+        self.size = min(1 << max(20, (BITS_EACH * count).bit_length()), MOST_BITS)
+        # Spark's bitmaps begin with the number 1.
+        bit = F.pmod("hash", F.lit(self.size)) + 1
+        words = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+        )
+        bits = np.zeros(self.size // 8, np.uint8)
+        # At most MOST_BITS bits come to the driver, in rows of 4 KB.
+        for row in words.toLocalIterator():
+            start = (row["bucket"] - 1) * 4096
+            bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
+        self.shared = hashes.sparkSession.sparkContext.broadcast(bits)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        bit = (hashes & np.uint64(self.size - 1)).astype(np.int64)
+        return (self.shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+    def contains(self, hashes: Column) -> Column:
+        """Whether each hash passes."""
+
+        @F.pandas_udf("boolean")
+        def passes(values: pd.Series) -> pd.Series:
+            return pd.Series(self.passes(values.to_numpy().view(np.uint64)))
+
+        return passes(hashes)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the n + 1 offsets between them."""
     texts = texts.cast(pa.large_string()).fill_null("")

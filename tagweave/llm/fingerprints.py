@@ -182,6 +182,7 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     Rows with one doc_id and different texts all get the smallest of their classes.
     """
     docs = read_table(spark, sf_dir, "documents")
-    classes = similar_texts(docs).groupBy(F.col("doc_id").alias("of")).agg(F.min("class_id").alias("class_id"))
+    # This moves all texts, so it comes first, while nothing else is stored.
     prints = fingerprint_with_edits(docs)
+    classes = similar_texts(docs).groupBy(F.col("doc_id").alias("of")).agg(F.min("class_id").alias("class_id"))
     return prints.join(classes, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagweave.llm.common import map_batches, mix, shingles, text_key, whole_text, written
+from tagweave.llm.common import HashFilter, map_batches, mix, shingles, text_key, whole_text, written
 from tagweave.operators.components import connected
 
 #: Central texts that every text of a large bucket is compared with first.
@@ -197,10 +197,13 @@ def chosen_texts(docs: DataFrame, owners: DataFrame, wanted: DataFrame) -> DataF
     """(key, text), stored, of the text keys in ``wanted``.
 
     ``owners`` names for each text_key one doc_id that has the text, so that
-    of a thousand copies only one is read on.
+    of a thousand copies only one is read on. A filter of their ids keeps most
+    other texts from being moved for the join.
     """
     wanted = owners.join(wanted, "text_key").select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"))
-    keyed = docs.select("doc_id", text_key(whole_text()).alias("key"), whole_text().alias("text"))
+    wanted = written(wanted, "chosen")
+    known = HashFilter(wanted.select(F.xxhash64("own_id").alias("hash")))
+    keyed = docs.where(known.contains(F.xxhash64("doc_id"))).select("doc_id", text_key(whole_text()).alias("key"), whole_text().alias("text"))
     own = keyed["doc_id"].eqNullSafe(wanted["own_id"]) & (keyed["key"] == wanted["own_key"])
     return written(keyed.join(wanted, own).select("key", "text"), "candidate-texts").dropDuplicates(["key"])
 

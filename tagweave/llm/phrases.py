@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagweave.llm.common import mix, pieces_of, utf8, whole_text, written
+from tagweave.llm.common import HashFilter, mix, pieces_of, utf8, whole_text, written
 from tagweave.llm.words import find_words, letter_table
 from tagweave.sources.tables import read_table
 
@@ -27,9 +27,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORDS = letter_table(BREAKS + b" \t")
 #: Words in one shard, which a task mines at once; about 150 MB.
 SHARD_WORDS = 2_000_000
-#: Bits of a filter for each phrase in it, and most bits that one has, 128 MB. Beyond 30 million
-#: phrases more others pass it, which costs time and changes no result.
-BITS_EACH, MOST_BITS = 32, 1 << 30
 #: Parts in which the best phrases of a language are found before they are ranked together.
 RANK_PARTS = 64
 
@@ -108,30 +105,7 @@ def _each_shard(docs: DataFrame, work: Callable[[Shard], pa.RecordBatch], schema
     return rows.mapInArrow(run, schema)
 
 
-class PhraseFilter:
-    """Bits that tell which hashes are in a table; some others pass too."""
-
-    def __init__(self, hashes: DataFrame):
-        count = hashes.count()
-        self.size = min(1 << max(20, (BITS_EACH * count).bit_length()), MOST_BITS)
-        # Spark's bitmaps begin with the number 1.
-        bit = F.pmod("hash", F.lit(self.size)) + 1
-        words = hashes.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-        )
-        bits = np.zeros(self.size // 8, np.uint8)
-        # At most MOST_BITS bits come to the driver, in rows of 4 KB.
-        for row in words.toLocalIterator():
-            start = (row["bucket"] - 1) * 4096
-            bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-        self.shared = hashes.sparkSession.sparkContext.broadcast(bits)
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        bit = (hashes & np.uint64(self.size - 1)).astype(np.int64)
-        return (self.shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-
-
-def _inside(shard: Shard, size: int, part: int, known: PhraseFilter) -> np.ndarray:
+def _inside(shard: Shard, size: int, part: int, known: HashFilter) -> np.ndarray:
     """Whether all runs of ``part`` words in the phrase of ``size`` words at every place pass ``known``."""
     hashes, whole = shard.phrases(part)
     passed = whole & known.passes(hashes)
@@ -142,7 +116,7 @@ def _inside(shard: Shard, size: int, part: int, known: PhraseFilter) -> np.ndarr
     return out
 
 
-def _locally_frequent(docs: DataFrame, sizes: tuple[int, ...], part: int, known: PhraseFilter, totals: dict, least: int) -> DataFrame:
+def _locally_frequent(docs: DataFrame, sizes: tuple[int, ...], part: int, known: HashFilter, totals: dict, least: int) -> DataFrame:
     """(hash) of the phrases of ``sizes`` words that can occur ``least`` times by what the shards report.
 
     A shard with a share s of a language's words reports the phrases that
@@ -194,13 +168,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
     sizes = written(words.groupBy("language", "lang").agg(F.sum("times").alias("n")), "language-sizes")
     totals = {row["language"]: row["n"] for row in sizes.collect()}
     single = words.where(F.col("times") >= least).select("hash")
-    known, found = PhraseFilter(single), [single]
+    known, found = HashFilter(single), [single]
     if longest > 1:
         found.append(written(_locally_frequent(docs, (2,), 1, known, totals, least), "pairs"))
-        known = PhraseFilter(found[-1])
+        known = HashFilter(found[-1])
     if longest > 2:
         found.append(written(_locally_frequent(docs, tuple(range(3, longest + 1)), 2, known, totals, least), "phrases"))
-    candidates = [PhraseFilter(f) for f in found]
+    candidates = [HashFilter(f) for f in found]
 
     def count(shard: Shard) -> pa.RecordBatch:
         language, phrases, sizes_of, times_of = [], [], [], []
