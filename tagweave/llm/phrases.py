@@ -25,8 +25,8 @@ from tagweave.sources.tables import read_table
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORDS = letter_table(BREAKS + b" \t")
-#: Words in one shard, which a task mines at once; about 150 MB.
-SHARD_WORDS = 2_000_000
+#: Words from which on a shard is full. A task mines one at once, and several tasks share an executor's memory.
+SHARD_WORDS = 500_000
 #: Parts in which the best phrases of a language are found before they are ranked together.
 RANK_PARTS = 64
 

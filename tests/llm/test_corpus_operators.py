@@ -13,6 +13,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagweave.llm import contamination, licenses, main_text, packing, personal_data, phrases, search
@@ -110,6 +111,13 @@ def test_phrases_match_brute_force_in_shards_of_any_size(spark, monkeypatch):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_shards_of_phrases_stay_small():
+    text = "six words of a made-up text " * 200
+    batch = pa.RecordBatch.from_arrays([pa.array([1] * 2500), pa.array(["en"] * 2500), pa.array([text] * 2500)], names=["language", "lang", "text"])
+    sizes = [len(shard.hashes) for shard in phrases._shards(iter([batch]))]
+    assert sum(sizes) == 2500 * 1200 and max(sizes) < 1_500_000
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(search, "LEAF_ROWS", 3)
     monkeypatch.setattr(search, "TREE_ROWS", 40)
